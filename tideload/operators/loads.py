@@ -142,12 +142,14 @@ def _observe(mode: str, marked: DataFrame, columns: list[str]) -> LoadPlan:
 
 
 def plan_load(target: DataFrame, batch: DataFrame, mode: str | None, keys=None,
-              defaults: dict | None = None) -> LoadPlan:
+              defaults: dict | None = None, keys_unique: bool = False) -> LoadPlan:
     """Plan one load of ``batch`` into ``target``.
 
     ``batch`` may hold any subset of the target's columns (matched by name);
     inserted rows fill the rest from ``defaults`` or NULL, while updates keep
-    the target's values for columns the batch omits.
+    the target's values for columns the batch omits.  Upsert and update
+    refuse a batch holding a key twice; ``keys_unique`` declares that the
+    batch was already reduced to one row per key, which skips that check.
     """
     mode = normalize_mode(mode)
     columns = target.columns
@@ -157,7 +159,7 @@ def plan_load(target: DataFrame, batch: DataFrame, mode: str | None, keys=None,
     supplied = resolve_columns(batch.columns, columns)
     shaped = conform_batch(batch, target.schema, defaults)
 
-    if mode in ("ui", "u") and repeated_keys(shaped, key_cols).limit(1).count() > 0:
+    if mode in ("ui", "u") and not keys_unique and repeated_keys(shaped, key_cols).limit(1).count() > 0:
         raise LoadError("the batch holds a key more than once")
 
     inserted = shaped.withColumn(_ACTION, F.lit("inserted"))

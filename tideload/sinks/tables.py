@@ -8,7 +8,8 @@ lineage of long job chains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.loads import LoadPlan
 
@@ -24,6 +25,13 @@ def stage_batch(batch: DataFrame, path: str) -> DataFrame:
     return write_parquet(batch, path)
 
 
+def stage_counted(batch: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Stage ``batch`` and count its rows during the same write."""
+    obs = Observation("staged")
+    staged = write_parquet(batch.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return staged, int(obs.get.get("rows") or 0)
+
+
 def commit_plan(plan: LoadPlan, path: str) -> tuple[DataFrame, dict]:
     """Write a load plan's new target contents; return them with the counts.
 
