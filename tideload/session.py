@@ -7,8 +7,10 @@ fresh sub-folder of it, so nothing a run writes can collide with another run.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,32 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job, inside the work folder."""
     return f"{work_dir(spark)}/tideload/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tideload`` importable by executor Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions of the library are pickled by
+    reference, so workers import the package.  It is zipped once per Spark
+    application into the work folder and added with ``addPyFile`` (what
+    ``--py-files`` does at submit time).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    local_base = base[len("file:"):] if base.startswith("file:") else base
+    target = os.path.join(local_base, "tideload-code", f"{sc.applicationId}-{uuid.uuid4().hex[:8]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -8,9 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .session import ship_package
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of the environment in ``data_dir``."""
+    """Read table ``name`` of the environment in ``data_dir``.
+
+    Also ships the library to executors the first time, since most jobs
+    start by reading a table and some use Python functions on executors.
+    """
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
