@@ -52,3 +52,8 @@ def test_patch_rows_brute_force(spark, data_dir):
         expected[cust][cols.index("update_dt")] = "20240401"
     got = {r.cust_no: list(r) for r in c.patched_customers(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_table_to_file_job(spark, data_dir):
+    from tideload.plans import exports
+    assert_same_rows(exports.table_to_file_job(spark, data_dir), exports.TABLE_TO_FILE_JOB_SQL, data_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -62,9 +62,17 @@ def failure_pipeline() -> Pipeline:
 
 
 def run_failure_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
-    """Train on runs started before ``cutoff``; score every closed run from then on."""
+    """Train on runs started before ``cutoff``; score every closed run from then on.
+
+    Scoring applies the fitted feature stages, then the logistic function of
+    the learned coefficients as plain column expressions.
+    """
     data = run_features(spark, data_dir)
     boundary = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     model = failure_pipeline().fit(data.where(F.col("start_tm") < boundary))
-    scored = model.transform(data.where(F.col("start_tm") >= boundary))
-    return scored.select("run_hist_id", vector_to_array("probability")[1].alias("fail_score"))
+    features = PipelineModel(model.stages[:-1]).transform(data.where(F.col("start_tm") >= boundary))
+    logistic = model.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in logistic.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(float(logistic.intercept)), lambda acc, v: acc + v)
+    return features.select("run_hist_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("fail_score"))
