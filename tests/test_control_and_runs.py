@@ -122,3 +122,15 @@ def test_failure_model_ranks_failures_higher(spark, data_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="fail_score", labelCol="label") \
         .evaluate(scores.join(labels, "run_hist_id"))
     assert auc >= 0.70
+
+
+def test_target_statements_bind_and_refuse_half_bound_text():
+    from tideload.plans.remote import TargetSqlError, bind_target_sql
+    params = {"$$P_BASE_DT": "'20240105'"}
+    assert bind_target_sql("  DELETE FROM t WHERE d = $$P_BASE_DT ; ", params) == ["DELETE FROM t WHERE d = '20240105'"]
+    assert bind_target_sql(None, params) == [] and bind_target_sql("   ", params) == []
+    assert bind_target_sql("UPDATE t SET n = 'a;b'", {}) == ["UPDATE t SET n = 'a;b'"]
+    with pytest.raises(TargetSqlError):
+        bind_target_sql("DELETE FROM t WHERE d = $$P_OTHER", params)
+    with pytest.raises(TargetSqlError):
+        bind_target_sql("DELETE FROM t; DELETE FROM u", params)
