@@ -83,17 +83,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas UDFs and ``mapInPandas`` functions of the library are pickled by
     reference, so workers import the package.  It is zipped once per Spark
-    application into the work folder and added with ``addPyFile`` (what
-    ``--py-files`` does at submit time).
+    application into a temporary folder of the driver's and added with
+    ``addPyFile``, which copies it to every executor (what ``--py-files`` does
+    at submit time), whatever store the work folder is in.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    base = work_dir(spark)
-    local_base = base[len("file:"):] if base.startswith("file:") else base
-    target = os.path.join(local_base, "tideload-code", f"{sc.applicationId}-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="tideload-code-")), "tideload.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
