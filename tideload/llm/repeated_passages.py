@@ -35,15 +35,15 @@ SEEDS = ("bucket int, doc array<long>, id array<long>, n array<int>, start array
 SPANS = "_key long, start array<int>, end array<int>"
 
 
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
+def ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
 
-def _block(bucket: int, keys: np.ndarray, ids: np.ndarray, text: np.ndarray, start: np.ndarray, length: np.ndarray, anchor: np.ndarray, window: np.ndarray) -> list:
-    """One row of SEEDS: stretches of windows in text order, each with its anchor."""
+def block(bucket: int, keys: np.ndarray, ids: np.ndarray, text: np.ndarray, *columns: object) -> list:
+    """One row sent to a bucket: stretches in text order, under the documents they belong to."""
     first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1]))) if len(text) else np.zeros(0, np.int64)
     count = np.diff(np.concatenate((first, [len(text)])))
-    return [bucket, keys[text[first]], ids[text[first]], count, start, length, anchor.view(np.int64), window]
+    return [bucket, keys[text[first]], ids[text[first]], count, *columns]
 
 
 def _seeds(buckets: int):
@@ -56,19 +56,19 @@ def _seeds(buckets: int):
                 place, window = window_hashes(hashes, before, WINDOW)
                 if not len(place):
                     continue
-                keys, ids = part.column("_key").to_numpy(), _ids(part)
+                keys, ids = part.column("_key").to_numpy(), ids(part)
                 text = owner(before)[place]
                 mine = ids[text]
                 repeated = smallest_owner(window, mine) < mine
                 rows = []
-                begin, end = _stretches(repeated, place, text)
+                begin, end = stretches(repeated, place, text)
                 if len(begin):
-                    rows.append(_block(int(keys[0] % buckets), keys, ids, text[begin], place[begin] - before[text[begin]], end - begin, np.zeros(0, np.uint64), np.zeros(0, np.int32)))
+                    rows.append(block(int(keys[0] % buckets), keys, ids, text[begin], place[begin] - before[text[begin]], end - begin, np.zeros(0, np.int64), np.zeros(0, np.int32)))
                 running = running_hash(hashes)
                 seed = np.arange(len(hashes) - SEED + 1)
                 seed_hash = span_hash(running, seed, seed + SEED)
                 anchor = anchors(seed_hash, WINDOW - SEED + 1)[place]
-                begin, end = _stretches(~repeated, place, text, anchor)
+                begin, end = stretches(~repeated, place, text, anchor)
                 key = seed_hash[anchor[begin]]
                 bucket = (key % np.uint64(buckets)).view(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -76,13 +76,13 @@ def _seeds(buckets: int):
                 for chosen in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     if len(chosen):
                         b, n = begin[chosen], end[chosen] - begin[chosen]
-                        rows.append(_block(int(bucket[chosen[0]]), keys, ids, text[b], place[b] - before[text[b]], n, key[chosen], small[positions(b, n)]))
+                        rows.append(block(int(bucket[chosen[0]]), keys, ids, text[b], place[b] - before[text[b]], n, key[chosen].view(np.int64), small[positions(b, n)]))
                 types = (pa.int32(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "doc", "id", "n", "start", "length", "anchor", "window"])
     return run
 
 
-def _stretches(flags: np.ndarray, place: np.ndarray, text: np.ndarray, anchor: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def stretches(flags: np.ndarray, place: np.ndarray, text: np.ndarray, anchor: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Runs of flagged windows that follow each other in one text and, if given, share an anchor."""
     begin, end = runs(flags)
     cut = (text[1:] != text[:-1]) if anchor is None else (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
@@ -90,7 +90,7 @@ def _stretches(flags: np.ndarray, place: np.ndarray, text: np.ndarray, anchor: n
     return np.sort(np.concatenate((begin, inside))), np.sort(np.concatenate((end, inside)))
 
 
-def _column(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+def column(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
     return np.concatenate([b.column(name).flatten().to_numpy(zero_copy_only=False) for b in batches])
 
 
@@ -104,22 +104,30 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_ = [b.filter(pa.array(np.diff(b.column("anchor").offsets.to_numpy()) > 0)) for b in sent]
     out = []
     for group, settled in ((known, True), (open_, False)):
-        n = _column(group, "n")
-        doc, start, length = np.repeat(_column(group, "doc"), n), _column(group, "start"), _column(group, "length")
+        n = column(group, "n")
+        doc, start, length = np.repeat(column(group, "doc"), n), column(group, "start"), column(group, "length")
         if not settled:
-            ids = np.repeat(np.repeat(_column(group, "id"), n), length)
-            window = _column(group, "window").view(np.uint32).astype(np.uint64)
-            repeated = smallest_owner(mix(np.repeat(_column(group, "anchor").view(np.uint64), length) ^ mix(window)), ids) < ids
+            ids = np.repeat(np.repeat(column(group, "id"), n), length)
+            window = column(group, "window").view(np.uint32).astype(np.uint64)
+            repeated = smallest_owner(mix(np.repeat(column(group, "anchor").view(np.uint64), length) ^ mix(window)), ids) < ids
             place, stretch = positions(start.astype(np.int64), length), np.repeat(np.arange(len(length)), length)
-            begin, end = _stretches(repeated, place, stretch)
+            begin, end = stretches(repeated, place, stretch)
             doc, start, length = doc[stretch[begin]], place[begin], end - begin
         out.append((doc, start, start + length + WINDOW - 1))
-    doc, start, end = (np.concatenate(x) for x in zip(*out))
+    yield by_document(*(np.concatenate(x) for x in zip(*out)))
+
+
+def by_document(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """One row of SPANS for each document."""
     order = np.argsort(doc, kind="stable")
     doc = doc[order]
     first = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, np.int64)
     before = np.concatenate((first, [len(doc)]))
-    yield pa.RecordBatch.from_arrays([pa.array(doc[first]), lists(start[order].astype(np.int32), before), lists(end[order].astype(np.int32), before)], ["_key", "start", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(doc[first]), lists(start[order].astype(np.int32), before), lists(end[order].astype(np.int32), before)], ["_key", "start", "end"])
+
+
+def joined_spans(found: DataFrame) -> DataFrame:
+    return found.groupBy("_key").agg(F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("end")).alias("end"))
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seeds = docs.select("_key", "doc_id", "text").mapInArrow(_seeds(partitions), SEEDS)
     found = seeds.repartition(partitions, "bucket").mapInArrow(_extend, SPANS)
-    return found.groupBy("_key").agg(F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("end")).alias("end"))
+    return joined_spans(found)
 
 
 def covered(part: pa.RecordBatch, before: np.ndarray) -> np.ndarray:
@@ -171,9 +179,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = with_key(docs)
     others = [c for c in docs.columns if c != "text"]
-    wide = keyed.select("_key", "text", F.struct(*others).alias("doc")).join(repeated_words(keyed), "_key", "left")
-    kinds = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return wide.select("doc", "text", "start", "end").mapInArrow(_without, f"doc struct<{kinds}>, n_words long, n_removed long, kept string")
+    return apply_to_rows(keyed, others, repeated_words(keyed), _without, "n_words long, n_removed long, kept string")
+
+
+def apply_to_rows(keyed: DataFrame, others: list[str], spans: DataFrame, step, columns: str) -> DataFrame:
+    """Run ``step`` over (text, doc, start, end), where ``doc`` holds the columns ``others``."""
+    wide = keyed.select("_key", "text", F.struct(*others).alias("doc")).join(spans, "_key", "left")
+    kind = wide.schema["doc"].dataType
+    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kind)
+    return wide.select("doc", "text", "start", "end").mapInArrow(step, f"doc struct<{fields}>, {columns}")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
