@@ -56,14 +56,14 @@ def _seeds(buckets: int):
                 place, window = window_hashes(hashes, before, WINDOW)
                 if not len(place):
                     continue
-                keys, ids = part.column("_key").to_numpy(), ids(part)
+                keys, own = part.column("_key").to_numpy(), ids(part)
                 text = owner(before)[place]
-                mine = ids[text]
+                mine = own[text]
                 repeated = smallest_owner(window, mine) < mine
                 rows = []
                 begin, end = stretches(repeated, place, text)
                 if len(begin):
-                    rows.append(block(int(keys[0] % buckets), keys, ids, text[begin], place[begin] - before[text[begin]], end - begin, np.zeros(0, np.int64), np.zeros(0, np.int32)))
+                    rows.append(block(int(keys[0] % buckets), keys, own, text[begin], place[begin] - before[text[begin]], end - begin, np.zeros(0, np.int64), np.zeros(0, np.int32)))
                 running = running_hash(hashes)
                 seed = np.arange(len(hashes) - SEED + 1)
                 seed_hash = span_hash(running, seed, seed + SEED)
@@ -76,7 +76,7 @@ def _seeds(buckets: int):
                 for chosen in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     if len(chosen):
                         b, n = begin[chosen], end[chosen] - begin[chosen]
-                        rows.append(block(int(bucket[chosen[0]]), keys, ids, text[b], place[b] - before[text[b]], n, key[chosen].view(np.int64), small[positions(b, n)]))
+                        rows.append(block(int(bucket[chosen[0]]), keys, own, text[b], place[b] - before[text[b]], n, key[chosen].view(np.int64), small[positions(b, n)]))
                 types = (pa.int32(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "doc", "id", "n", "start", "length", "anchor", "window"])
     return run
@@ -107,9 +107,9 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = column(group, "n")
         doc, start, length = np.repeat(column(group, "doc"), n), column(group, "start"), column(group, "length")
         if not settled:
-            ids = np.repeat(np.repeat(column(group, "id"), n), length)
+            own = np.repeat(np.repeat(column(group, "id"), n), length)
             window = column(group, "window").view(np.uint32).astype(np.uint64)
-            repeated = smallest_owner(mix(np.repeat(column(group, "anchor").view(np.uint64), length) ^ mix(window)), ids) < ids
+            repeated = smallest_owner(mix(np.repeat(column(group, "anchor").view(np.uint64), length) ^ mix(window)), own) < own
             place, stretch = positions(start.astype(np.int64), length), np.repeat(np.arange(len(length)), length)
             begin, end = stretches(repeated, place, stretch)
             doc, start, length = doc[stretch[begin]], place[begin], end - begin
