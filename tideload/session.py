@@ -49,6 +49,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def accept_legacy_charsets(spark: SparkSession) -> None:
+    """Let Spark read and write charsets beyond Unicode and Latin-1 in this session.
+
+    The setting stays on, because a DataFrame is computed after the code that
+    built it has returned.
+    """
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
