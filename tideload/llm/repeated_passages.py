@@ -132,7 +132,7 @@ def joined_spans(found: DataFrame) -> DataFrame:
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """(_key, start, end) per document with repeats: lists of word positions, end exclusive, which may overlap."""
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a task holds its share in arrays
     seeds = docs.select("_key", "doc_id", "text").mapInArrow(_seeds(partitions), SEEDS)
     found = seeds.repartition(partitions, "bucket").mapInArrow(_extend, SPANS)
     return joined_spans(found)

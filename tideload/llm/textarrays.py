@@ -26,7 +26,7 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ALPHANUMERIC = np.array([48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123 or b >= 128 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], dtype=np.uint8)
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
