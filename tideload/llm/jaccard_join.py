@@ -6,8 +6,8 @@ of each, in any order that all sets follow; here frequent shingles come last.
 
 Equal sets are collapsed before anything is joined, and sets with the same
 prefix and size form one group that is looked up once.  Candidates are
-collected in two passes.  The first compares each set with two others per
-shared shingle, which joins families of copies into components at linear cost.
+collected in two passes.  The first compares each set with its likeliest
+neighbour, which joins families of copies into components at linear cost.
 The second compares all that still lie in different components, so no link is
 lost and a family of thousands never yields all its pairs.
 """
@@ -131,7 +131,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     chained = postings.withColumn("other", previous).where(similar_size).select("a", F.col("other.a").alias("b"))
     same_group = sets.join(groups.select("group", "a"), "group").where("set_id != a").select("a", F.col("set_id").alias("b"))
     in_order = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    first = save(chained.union(same_group).select(*in_order).distinct(), "near-pairs")
+    # Of its neighbours a set is compared with the one it shares most shingles with; what that leaves apart comes below.
+    nearest = chained.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max(F.struct("n", "b")).getField("b").alias("b"))
+    first = save(nearest.union(same_group).select(*in_order).distinct(), "near-pairs")
     links = _verified(first, docs, sets, levels)
 
     roots = components(links)
