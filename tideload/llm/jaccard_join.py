@@ -139,12 +139,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     roots = components(links)
     placed = sets.join(roots, sets.set_id == roots.node, "left").select("set_id", "group", F.coalesce("root", "set_id").alias("root"))
     members = placed.join(groups.select("group", "a"), "group").select("a", "set_id", "root")
-    members = save(postings.join(members, "a").select("token", "set_id", "n", "early", "root"), "members")
+    members = save(postings.join(members, "a").select("token", "set_id", "n", "root"), "members")
     several = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
     apart = members.join(several, "token")
-    smaller = apart.where("early").select("token", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
-    rest = apart.join(smaller, "token").where((F.col("root") != F.col("other_root")) & (F.col("other_n") <= F.col("n")) & (100 * F.col("other_n") >= PERCENT * F.col("n")))
-    pairs = rest.select(F.col("set_id").alias("a"), F.col("other").alias("b")).select(*in_order).distinct()
+    other = apart.select("token", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
+    rest = apart.join(other, "token").where((F.col("root") != F.col("other_root")) & (100 * F.col("other_n") >= PERCENT * F.col("n"))
+                                            & (F.struct("other_n", "other") < F.struct("n", "set_id")))
+    # What two sets share is in both prefixes, and counted here, or it is no more than what follows a prefix.
+    after = F.ceil(F.greatest("n", "other_n") * PERCENT / 100) - 1
+    enough = F.ceil((F.col("n") + F.col("other_n")) * PERCENT / (100 + PERCENT))
+    counted = rest.groupBy("set_id", "other", "n", "other_n").agg(F.count("*").alias("shared")).where(F.col("shared") + after >= enough)
+    pairs = counted.select(F.col("set_id").alias("a"), F.col("other").alias("b")).select(*in_order)
     more = _verified(pairs.join(first, ["a", "b"], "left_anti"), docs, sets, levels)
     if not more.isEmpty():
         roots = components(links.union(more))
