@@ -94,7 +94,8 @@ def fit(docs: DataFrame, target: str = "lang") -> tuple[list[str], np.ndarray, n
     if not classes:
         return [UNKNOWN], np.zeros((FEATURES, 1), np.float32), np.zeros(1, np.float32)
     y = np.searchsorted(classes, rows["target"])
-    x = [(f, n / n.sum() * idf[f] * 10) for f, n in zip(rows["feature"], rows["n"])]
+    counts = [(np.array(f), np.array(n)) for f, n in zip(rows["feature"], rows["n"])]  # lists or arrays, by the session's settings
+    x = [(f, n / n.sum() * idf[f] * 10) for f, n in counts]
     w, bias = train(x, y, len(classes), FEATURES)
     return classes, (w * idf[:, None] * 10).astype(np.float32), bias.astype(np.float32)
 
