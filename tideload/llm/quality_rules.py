@@ -23,6 +23,8 @@ from .storage import save
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: A text has fewer words than 2 to this power, as a string holds at most 2 GB.
+PLACE_BITS = 30
 
 #: Measures judged against their group, with the least spread assumed between
 #: the quartiles, so that a group of equal values does not reject a tiny change.
@@ -47,10 +49,17 @@ def _windows(words: Column) -> Column:
 
 def _covered(hashes: Column) -> Column:
     """Words inside those windows whose hash occurs at least twice."""
-    in_order = F.sort_array(F.transform(hashes, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
-    twice = _with(in_order, lambda s: F.transform(s, lambda e, j: F.when(
-        (e["h"] == F.get(s, j + 1)["h"]) | (e["h"] == F.get(s, F.when(j > 0, j - 1))["h"]), e["i"])))
-    places = F.sort_array(F.filter(twice, lambda i: i.isNotNull()))
+    # Plain numbers sort fastest: the upper part of the hash, then the place. The few windows that agree
+    # in the upper part are compared by their whole hashes.
+    packed = F.sort_array(F.transform(hashes, lambda x, i: F.shiftleft(F.shiftright(x, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long"))))
+    upper = lambda x: F.shiftright(x, PLACE_BITS)
+    alike = _with(packed, lambda s: F.filter(s, lambda x, j: F.coalesce(upper(x) == upper(F.get(s, j + 1)), F.lit(False))
+                                             | F.coalesce(upper(x) == upper(F.get(s, j - 1)), F.lit(False))))
+    place = lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    in_order = F.sort_array(F.transform(alike, lambda x: F.struct(F.get(hashes, place(x)).alias("h"), place(x).alias("i"))))
+    twice = _with(in_order, lambda s: F.filter(s, lambda e, j: F.coalesce(e["h"] == F.get(s, j + 1)["h"], F.lit(False))
+                                               | F.coalesce(e["h"] == F.get(s, j - 1)["h"], F.lit(False))))
+    places = F.sort_array(F.transform(twice, lambda e: e["i"]))
     steps = _with(places, lambda p: F.transform(p, lambda i, j: F.least(F.lit(WINDOW), F.coalesce(F.get(p, j + 1) - i, F.lit(WINDOW)))))
     return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
@@ -78,7 +87,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = split.withColumns({
         "n_words": F.col("_found.n").cast("long"),
         "word_chars": F.col("_found.chars").cast("long"),
-        "n_symbols": (F.length("_text") - F.length(_replaced(F.col("_text"), SYMBOLS, ""))).cast("long"),
+        "n_symbols": F.regexp_count("_text", F.lit(f"[{SYMBOLS}]")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_n_lines": F.size("_lines"),
         "n_repeat_words": F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_covered(windows)).cast("long")})
