@@ -86,6 +86,55 @@ def shingle_sets(docs: DataFrame, levels) -> DataFrame:
     return docs.select("_key", "text").mapInArrow(run, "_key long, n long, set_id long, prefix array<long>")
 
 
+def _labels(tokens: np.ndarray, buckets: int) -> np.ndarray:
+    """A number per token whose remainder by ``buckets`` is its bucket and whose quotient fits 32 bits."""
+    mixed = mix(tokens.view(np.uint64))
+    return (mixed >> np.uint64(32)) * np.uint64(buckets) + mixed % np.uint64(buckets)
+
+
+def _without_lone_tokens(groups: DataFrame) -> DataFrame:
+    """(a, n, early, prefix) for ``groups`` (a, n, short, prefix), without most tokens that only one prefix has.
+
+    Those can match nothing and are the bulk of all tokens, so they go before
+    the join.  Each batch sends four bytes per token to find them, and a token
+    at most twice.  ``early`` counts what is left of the first ``short`` tokens.
+    """
+    buckets = 2 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = np.sort(_labels(batch.column("prefix").flatten().to_numpy(), buckets))
+            labels = np.concatenate((labels[:2], labels[2:][labels[2:] != labels[:-2]]))
+            bucket = (labels % np.uint64(buckets)).view(np.int64)
+            count = np.bincount(bucket, minlength=buckets)
+            used = np.flatnonzero(count)
+            parts = (labels // np.uint64(buckets)).astype(np.uint32).view(np.int32)[np.argsort(bucket, kind="stable")]
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), lists(parts, np.concatenate(([0], np.cumsum(count[used]))))], ["bucket", "parts"])
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            bucket = np.repeat(batch.column("bucket").to_numpy(), batch.column("parts").value_lengths().to_numpy())
+            got.append(batch.column("parts").flatten().to_numpy().view(np.uint32).astype(np.uint64) * np.uint64(buckets) + bucket.astype(np.uint64))
+        labels = np.sort(np.concatenate(got))
+        yield pa.RecordBatch.from_arrays([pa.array(mix(np.unique(labels[1:][labels[1:] == labels[:-1]])).view(np.int64))], ["label"])
+
+    dealt = groups.select("prefix").mapInArrow(deal, "bucket int, parts array<int>").repartition(buckets, "bucket")
+    table = member_table(save(dealt.mapInArrow(repeated, "label long"), "shared-tokens"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column("prefix").flatten().to_numpy()
+            size = batch.column("prefix").value_lengths().to_numpy()
+            before = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+            kept = maybe_member(table.value, mix(_labels(tokens, buckets)))
+            left = np.concatenate(([0], np.cumsum(kept)))
+            early = left[before[:-1] + np.minimum(batch.column("short").to_numpy(), size)] - left[before[:-1]]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("n"), pa.array(early), lists(tokens[kept], left[before])], ["a", "n", "early", "prefix"])
+
+    return groups.select("a", "n", "short", "prefix").mapInArrow(keep, "a long, n long, early long, prefix array<long>")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets are similar enough."""
     pairs = save(pairs, "candidates")
@@ -115,15 +164,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     levels = spark.sparkContext.broadcast(_levels(docs))  # 4 MB
-    documents = save(shingle_sets(docs, levels), "shingle-sets")
-    sets = documents.where("n > 0").groupBy("set_id").agg(F.min("_key").alias("_key"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
-    sets = save(sets.withColumn("group", F.xxhash64("prefix", "n")), "distinct-sets")
+    documents = save(shingle_sets(docs, levels).withColumn("group", F.xxhash64("prefix", "n")), "shingle-sets")
+    filled = documents.where("n > 0")
+    sets = save(filled.groupBy("set_id").agg(F.min("_key").alias("_key"), F.any_value("n").alias("n"), F.any_value("group").alias("group")), "distinct-sets")
 
-    groups = sets.groupBy("group").agg(F.min("set_id").alias("a"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
     # Among two sets, the one of fewer shingles has the first shared one in a shorter prefix.
     short = F.col("n") - F.ceil(F.col("n") * (2 * PERCENT) / (100 + PERCENT)) + 1
-    postings = save(groups.select("group", "a", "n", short.alias("short"), F.posexplode("prefix").alias("position", "token"))
-                    .select("token", "a", "n", (F.col("position") < F.col("short")).alias("early"))
+    groups = filled.groupBy("group").agg(F.min("set_id").alias("a"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
+    groups = save(groups.withColumn("short", short), "groups")
+    postings = save(_without_lone_tokens(groups).select("a", "n", "early", F.posexplode("prefix").alias("position", "token"))
+                    .select("token", "a", "n", (F.col("position") < F.col("early")).alias("early"))
                     .withColumn("sharing", F.count("*").over(Window.partitionBy("token"))).where("sharing > 1"), "postings")
     by_size = Window.partitionBy("token").orderBy("n", F.xxhash64("a", "token"))
     previous = F.last(F.when(F.col("early"), F.struct("a", "n")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
