@@ -136,24 +136,34 @@ def _without_lone_tokens(groups: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> DataFrame:
-    """The pairs (a, b) of set ids whose whole sets are similar enough."""
+    """The pairs (a, b) of set ids whose whole sets are similar enough.
+
+    Texts travel to the pairs, as they take less room than their shingles.
+    """
     pairs = save(pairs, "candidates")
-    wanted = save(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "_key"), "set_id"), "wanted")
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+    wanted = save(sides.join(sets.select("set_id", "_key"), "set_id"), "wanted")
     table = member_table(wanted.select("_key"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("_key").to_numpy(zero_copy_only=False)
-            for part in chunks(batch.filter(pa.array(maybe_member(table.value, keys.view(np.uint64)))), "text"):
-                tokens, before = _sorted_sets(part, levels.value)
-                yield pa.RecordBatch.from_arrays([part.column("_key"), lists(tokens.view(np.int64), before)], ["_key", "tokens"])
-
-    whole = docs.select("_key", "text").mapInArrow(run, "_key long, tokens array<long>").join(wanted, "_key").dropDuplicates(["set_id"])
-    whole = save(whole.select("set_id", "tokens"), "sets")
-    a, b = whole.toDF("a", "a_tokens"), whole.toDF("b", "b_tokens")
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    union = F.size("a_tokens") + F.size("b_tokens") - F.col("shared")
-    return save(pairs.join(a, "a").join(b, "b").withColumn("shared", shared).where(100 * F.col("shared") >= PERCENT * union).select("a", "b"), "links")
+            yield batch.filter(pa.array(maybe_member(table.value, batch.column("_key").to_numpy().view(np.uint64))))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "a_text"):
+                found = []
+                for side in ("a_text", "b_text"):
+                    tokens, before = _sorted_sets(pa.RecordBatch.from_arrays([part.column(side)], ["text"]), levels.value)
+                    found.append((owner(before).astype(np.uint64) << np.uint64(TOKEN_BITS + 2) | tokens, np.diff(before)))
+                (left, n), (right, m) = found
+                both = np.intersect1d(left, right, assume_unique=True) >> np.uint64(TOKEN_BITS + 2)
+                shared = np.bincount(both.view(np.int64), minlength=part.num_rows)
+                yield part.select(["a", "b"]).filter(pa.array(100 * shared >= PERCENT * (n + m - shared)))
+
+    texts = docs.select("_key", "text").mapInArrow(needed, "_key long, text string").join(wanted, "_key")
+    of = lambda side: F.first(F.when(F.col("set_id") == F.col(side), F.col("text")), ignorenulls=True).alias(f"{side}_text")
+    return save(texts.groupBy("a", "b").agg(of("a"), of("b")).mapInArrow(similar, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def save(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     ship_package(spark)
     path = run_dir(spark, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
