@@ -8,6 +8,8 @@ lineage stays short however many rounds run.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def _persist(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def downstream_closure(edges: DataFrame, work: str, max_rounds: int = 10000) -> DataFrame:
+def downstream_closure(edges: DataFrame, work: str) -> DataFrame:
     """(src, dst, hops): dst is reachable from src in ``hops`` edges, the fewest.
 
     Breadth-first from every table at once: round k extends the pairs found
@@ -27,7 +29,7 @@ def downstream_closure(edges: DataFrame, work: str, max_rounds: int = 10000) ->
     e = edges.select("src", "dst").distinct()
     paths = _persist(e.withColumn("hops", F.lit(1)), f"{work}/paths-0")
     frontier = paths
-    for k in range(1, max_rounds):
+    for k in count(1):
         step = (frontier.alias("f").join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
                 .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst")).distinct())
         fresh = step.join(paths.select("src", "dst"), ["src", "dst"], "left_anti") \
@@ -40,7 +42,7 @@ def downstream_closure(edges: DataFrame, work: str, max_rounds: int = 10000) ->
     return paths.withColumn("hops", F.col("hops").cast("int"))
 
 
-def load_levels(edges: DataFrame, work: str, max_rounds: int = 10000) -> DataFrame:
+def load_levels(edges: DataFrame, work: str) -> DataFrame:
     """(table_name, level): 0 without sources, else 1 + the highest source level.
 
     A table gets its level once all its sources have one, so tables on a cycle
@@ -51,7 +53,7 @@ def load_levels(edges: DataFrame, work: str, max_rounds: int = 10000) -> DataFra
     indeg = e.groupBy(F.col("dst").alias("t")).agg(F.count(F.lit(1)).alias("n_in"))
     nodes = _persist(nodes.join(indeg, "t", "left").fillna(0, ["n_in"]), f"{work}/nodes")
     levels = _persist(nodes.where("n_in = 0").select("t", F.lit(0).alias("level")), f"{work}/levels-0")
-    for k in range(1, max_rounds):
+    for k in count(1):
         ready = (e.join(levels.withColumnRenamed("t", "src"), "src")
                  .groupBy(F.col("dst").alias("t"))
                  .agg(F.count(F.lit(1)).alias("n_done"), F.max("level").alias("top")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +89,15 @@ class WindowStore:
 
 
 def _run_windows(spark: SparkSession, job_for, target: DataFrame, work: str, first: dt.datetime,
-                 last: dt.datetime, step: dt.timedelta = SIX_HOURS, max_runs: int = 1000):
-    """Run windows from the saved end until ``last``; failed windows are retried.
+                 last: dt.datetime, step: dt.timedelta = SIX_HOURS):
+    """Run windows from the saved end until ``last``; a failed window is retried once.
 
     ``job_for(start)`` gives the job definition of the run starting at
     ``start``.  Returns the final target and the outcomes in run order.
     """
     store = WindowStore(spark, f"{work}/param_history", job_for(first), first)
     outcomes = []
-    for run in range(max_runs):
+    for run in count():
         start = store.saved_end()
         if start >= last:
             break
@@ -108,6 +109,8 @@ def _run_windows(spark: SparkSession, job_for, target: DataFrame, work: str, fir
         outcomes.append((start, outcome))
         target = outcome.target
         if outcome.status != "SUCCESS":
+            if len(outcomes) > 1 and outcomes[-2][0] == start:
+                raise RuntimeError(f"the window from {start} failed twice")
             store.forget()
     return target, outcomes
 
