@@ -51,6 +51,16 @@ def test_a_family_that_drifts_apart_stays_linked(spark, tmp_path):
     assert got == brute_force(rows)
 
 
+def test_two_of_a_group_are_linked_when_its_first_is_like_neither(spark, tmp_path):
+    rows = []  # made-up words
+    for k in range(0, 900, 3):
+        w = [f"w{k}-{i}" for i in range(10)]
+        rows += [(k, " ".join([*w[:9], "y", "z"])), (k + 1, " ".join([*w, "u"])), (k + 2, " ".join([*w, "v"]))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in document_components(spark, str(tmp_path)).collect()}
+    assert got == brute_force(rows)
+
+
 def test_one_row_of_each_component_stays(spark):
     same = "a b c d e f g"
     rows = [(2, same, 1), (1, same, 1), (1, same, 1), (None, same, 1), (5, None, 1), (6, None, 1), (7, "other", 1)]

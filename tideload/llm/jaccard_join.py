@@ -209,7 +209,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     after = F.ceil(F.greatest("n", "other_n") * PERCENT / 100) - 1
     enough = F.ceil((F.col("n") + F.col("other_n")) * PERCENT / (100 + PERCENT))
     counted = rest.groupBy("set_id", "other", "n", "other_n").agg(F.count("*").alias("shared")).where(F.col("shared") + after >= enough)
-    pairs = counted.select(F.col("set_id").alias("a"), F.col("other").alias("b")).select(*in_order)
+    # Sets of one group share the whole prefix, also the tokens that no other group has and that `postings` lacks.
+    mixed = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
+    inside = save(placed.join(mixed, "group"), "mixed-groups")
+    twins = inside.join(inside.select("group", F.col("set_id").alias("other"), F.col("root").alias("other_root")), "group").where("root != other_root and set_id < other")
+    pairs = counted.select("set_id", "other").union(twins.select("set_id", "other")).select(F.col("set_id").alias("a"), F.col("other").alias("b"))
+    pairs = pairs.select(*in_order).distinct()
     more = _verified(pairs.join(first, ["a", "b"], "left_anti"), docs, sets, levels)
     if not more.isEmpty():
         roots = components(links.union(more))
