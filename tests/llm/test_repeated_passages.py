@@ -42,3 +42,9 @@ def test_odd_rows(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
     nothing = spark.createDataFrame([(None, rows[0][1]), (3, rows[0][1])], "doc_id long, text string")
     assert {r["doc"]["doc_id"]: r["n_removed"] for r in remove_repeats(nothing).collect()} == {None: 20, 3: 0}
+
+
+def test_different_ends_of_a_shared_passage_stay(spark):
+    # Made-up texts: the hashes of their last windows have the lower 32 bits in common.
+    shared = "all of this text may be shared freely by anyone who likes it document"
+    check(spark.createDataFrame([(i, f"{shared} {i}") for i in (48152, 51851, 3570, 100959, 230957, 250382)], "doc_id long, text string"))

@@ -1,11 +1,10 @@
 """Remove passages of words that an earlier document already has.
 
-Seed and extend.  Every document is winnowed: of each window of thirteen words
-the smallest five-word hash is the anchor.  Documents are joined on their
-anchors.  Around a shared anchor the match is extended to both sides, one word
-at a time, by comparing all windows that hold the anchor.  Overlapping matches
-make up the maximal repeats, and those words are removed from every document
-but the first that has them.
+Every document is winnowed: of each window of thirteen words the smallest
+five-word hash is the anchor.  Windows are dealt into buckets by their anchors,
+so that equal ones meet, and are compared by their 64-bit hashes.  Equal windows
+that overlap make up the maximal repeats, and those words are removed from every
+document but the first that has them.
 
 Repeats within a task are settled before the shuffle, so a passage that a third
 of all documents share is sent once per task and not once per document.
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .storage import save, with_key
-from .textarrays import (WHITE_SPACE, anchors, chunks, flat, lists, mix, owner, positions, runs, smallest_owner, span_hash,
+from .textarrays import (WHITE_SPACE, anchors, chunks, flat, lists, owner, positions, runs, smallest_owner, span_hash,
                          running_hash, window_hashes, word_hashes, words)
 
 WINDOW = 13
@@ -30,8 +29,7 @@ SEED = 5
 #: Sorts after every id.
 NO_ID = np.iinfo(np.int64).max
 
-SEEDS = ("bucket int, doc array<long>, id array<long>, n array<int>, start array<int>, length array<int>, "
-         "anchor array<long>, window array<int>")
+SEEDS = "bucket int, doc array<long>, id array<long>, n array<int>, start array<int>, length array<int>, window array<long>"
 SPANS = "_key long, start array<int>, end array<int>"
 
 
@@ -63,22 +61,20 @@ def _seeds(buckets: int):
                 rows = []
                 begin, end = stretches(repeated, place, text)
                 if len(begin):
-                    rows.append(block(int(keys[0] % buckets), keys, own, text[begin], place[begin] - before[text[begin]], end - begin, np.zeros(0, np.int64), np.zeros(0, np.int32)))
+                    rows.append(block(int(keys[0] % buckets), keys, own, text[begin], place[begin] - before[text[begin]], end - begin, np.zeros(0, np.int64)))
                 running = running_hash(hashes)
                 seed = np.arange(len(hashes) - SEED + 1)
                 seed_hash = span_hash(running, seed, seed + SEED)
                 anchor = anchors(seed_hash, WINDOW - SEED + 1)[place]
                 begin, end = stretches(~repeated, place, text, anchor)
-                key = seed_hash[anchor[begin]]
-                bucket = (key % np.uint64(buckets)).view(np.int64)
+                bucket = (seed_hash[anchor[begin]] % np.uint64(buckets)).view(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                small = window.astype(np.uint32).view(np.int32)
                 for chosen in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     if len(chosen):
                         b, n = begin[chosen], end[chosen] - begin[chosen]
-                        rows.append(block(int(bucket[chosen[0]]), keys, own, text[b], place[b] - before[text[b]], n, key[chosen].view(np.int64), small[positions(b, n)]))
-                types = (pa.int32(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "doc", "id", "n", "start", "length", "anchor", "window"])
+                        rows.append(block(int(bucket[chosen[0]]), keys, own, text[b], place[b] - before[text[b]], n, window[positions(b, n)].view(np.int64)))
+                types = (pa.int32(), *[pa.list_(t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64())])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "doc", "id", "n", "start", "length", "window"])
     return run
 
 
@@ -94,22 +90,21 @@ def column(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
     return np.concatenate([b.column(name).flatten().to_numpy(zero_copy_only=False) for b in batches])
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the windows around equal anchors; yield the repeated words of each document."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the windows of a bucket; yield the repeated words of each document."""
     got = [b for b in batches if b.num_rows]
     if not got:
         return
     sent = pa.Table.from_batches(got).combine_chunks().to_batches()
-    known = [b.filter(pa.array(np.diff(b.column("anchor").offsets.to_numpy()) == 0)) for b in sent]  # settled before the shuffle
-    open_ = [b.filter(pa.array(np.diff(b.column("anchor").offsets.to_numpy()) > 0)) for b in sent]
+    known = [b.filter(pa.array(np.diff(b.column("window").offsets.to_numpy()) == 0)) for b in sent]  # settled before the shuffle
+    open_ = [b.filter(pa.array(np.diff(b.column("window").offsets.to_numpy()) > 0)) for b in sent]
     out = []
     for group, settled in ((known, True), (open_, False)):
         n = column(group, "n")
         doc, start, length = np.repeat(column(group, "doc"), n), column(group, "start"), column(group, "length")
         if not settled:
             own = np.repeat(np.repeat(column(group, "id"), n), length)
-            window = column(group, "window").view(np.uint32).astype(np.uint64)
-            repeated = smallest_owner(mix(np.repeat(column(group, "anchor").view(np.uint64), length) ^ mix(window)), own) < own
+            repeated = smallest_owner(column(group, "window").view(np.uint64), own) < own
             place, stretch = positions(start.astype(np.int64), length), np.repeat(np.arange(len(length)), length)
             begin, end = stretches(repeated, place, stretch)
             doc, start, length = doc[stretch[begin]], place[begin], end - begin
@@ -134,7 +129,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     """(_key, start, end) per document with repeats: lists of word positions, end exclusive, which may overlap."""
     partitions = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a task holds its share in arrays
     seeds = docs.select("_key", "doc_id", "text").mapInArrow(_seeds(partitions), SEEDS)
-    found = seeds.repartition(partitions, "bucket").mapInArrow(_extend, SPANS)
+    found = seeds.repartition(partitions, "bucket").mapInArrow(_compare, SPANS)
     return joined_spans(found)
 
 
