@@ -36,3 +36,13 @@ def test_frequencies_follow_the_lattice():
     assert set(seen) == set(paths)
     for path, weight in paths.items():
         assert abs(seen[path] / 20000 - weight / sum(paths.values())) < 0.02
+
+
+def test_long_units_and_runs_of_spaces_use_all_pieces():
+    pieces = [bytes([b]) for b in range(256)] + ["語".encode(), b"  ", b"aa"]
+    trie = Trie(pieces, np.array([1e-7] * 256 + [0.1] * 3))
+    part = pa.RecordBatch.from_pydict({"text": ["語" * 500, "x    y", "a" * 3001], "_key": [1, 2, 3]})
+    ids, before = sample_pieces(part, trie, 1)
+    chinese, spaces, letters = (ids[i:j].tolist() for i, j in zip(before, before[1:]))
+    assert chinese == [256] * 500 and spaces == [ord("x"), 257, 257, ord("y")]
+    assert letters.count(258) == 1500 and letters.count(ord("a")) == 1

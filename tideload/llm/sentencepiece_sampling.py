@@ -1,8 +1,9 @@
 """Sampled segmentations into the pieces of a SentencePiece vocabulary, and exact decoding.
 
-A text is cut before every space and after every line feed.  Within a unit, all
-ways to spell it with pieces form a lattice.  Forward filtering sums the
-weights of all paths to each position; backward sampling then draws a path from
+A text is cut before every run of spaces and after every line feed, and long
+units also wherever no piece can cross.  Within a unit, all ways to spell it with
+pieces form a lattice.  Forward filtering sums the weights of all paths to each
+position, as logarithms, so that units can have any length; backward sampling then draws a path from
 the end, so that each segmentation comes out with its own probability.  The
 random numbers depend on the row's key and the unit's position only: a rerun
 draws the same pieces.
@@ -26,8 +27,8 @@ from .storage import with_key
 from .textarrays import BYTE_VALUES, chunks, flat, lists, mix, positions, running_hash, span_hash
 
 MODEL = "piece_bpe_32k.model"
-#: Longer units are cut, so that path weights stay within floating point.
-UNIT_BYTES = 40
+#: Longer units are searched for places that no piece crosses.
+LONG_UNIT = 40
 #: Exponent on piece probabilities: near 0 any path is as likely, large values give the best one.
 SHARPNESS = 1.0
 BYTE_WEIGHT = 1e-7
@@ -62,7 +63,7 @@ class Trie:
         states, edges = {b"": 0}, []
         ids = [-1]
         for i, piece in enumerate(pieces):
-            if not piece or len(piece) > UNIT_BYTES or b" " in piece[1:]:
+            if not piece or b" " in piece.lstrip(b" "):
                 continue
             for k in range(1, len(piece) + 1):
                 if piece[:k] not in states:
@@ -73,7 +74,8 @@ class Trie:
             if ids[at] < 0 or weights[ids[at]] < weights[i]:
                 ids[at] = i
         self.id = np.array(ids, np.int32)
-        self.weight = np.where(self.id >= 0, weights[self.id], 0.0)
+        self.weight = np.log(np.where(self.id >= 0, weights[self.id], 1.0))
+        self.longest = max(map(len, states))
         source, byte, to = (np.array(x, np.int64) for x in zip(*((k >> 8, k & 255, v) for k, v in edges)))
         inner = np.unique(source)
         self.row = np.zeros(len(states), np.int32)  # row 0 leads nowhere
@@ -86,15 +88,28 @@ class Trie:
         return self.next[self.row[state], byte]
 
 
-def _units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _units(data: np.ndarray, bounds: np.ndarray, trie: Trie) -> np.ndarray:
     """Where units start, with the end of the text last."""
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
-    cut[:-1] |= data == 32
+    cut[:-1] |= (data == 32) & np.concatenate(([True], data[:-1] != 32))
     cut[1:] |= data == 10
     starts = np.flatnonzero(cut)
-    n = -(-np.diff(starts) // UNIT_BYTES)
-    return np.append(np.repeat(starts[:-1], n) + UNIT_BYTES * positions(np.zeros(len(n), np.int64), n), len(data))
+    length = np.diff(starts)
+    long = np.flatnonzero(length > LONG_UNIT)
+    inside = positions(starts[long], length[long])
+    at, end = inside, np.repeat(starts[long + 1], length[long])
+    state, crossed = np.zeros(len(at), np.int32), np.zeros(len(data) + 2, np.int64)
+    for width in range(1, trie.longest + 1):
+        on = np.flatnonzero(at + width <= end)
+        at, end, state = at[on], end[on], trie.step(state[on], data[at[on] + width - 1])
+        on = np.flatnonzero(state)
+        at, end, state = at[on], end[on], state[on]
+        whole = at[trie.id[state] >= 0]
+        crossed[whole + 1] += 1
+        crossed[whole + width] -= 1
+    cut[inside] |= np.cumsum(crossed)[inside] == 0
+    return np.flatnonzero(cut)
 
 
 def sample_pieces(part: pa.RecordBatch, trie: Trie, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +117,7 @@ def sample_pieces(part: pa.RecordBatch, trie: Trie, seed: int) -> tuple[np.ndarr
     data, bounds = flat(part.column("text"))
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-    starts = _units(data, bounds)
+    starts = _units(data, bounds, trie)
     length = np.diff(starts)
     starts = starts[:-1]
     # Equal units share one lattice.
@@ -112,14 +127,15 @@ def sample_pieces(part: pa.RecordBatch, trie: Trie, seed: int) -> tuple[np.ndarr
     place[order] = np.arange(len(order))
     one, spelled = one[order], place[spelled]
     begin, size = starts[one], length[one]
-    forward = np.zeros((size[0] + 1, len(one)))
-    forward[0] = 1
-    padded = np.append(data, np.zeros(UNIT_BYTES, np.uint8))
-    into: dict[int, list] = {}
+    origin = np.cumsum(size + 1) - (size + 1)  # each unit has a node per position
+    forward = np.full(origin[-1] + size[-1] + 1, -np.inf)
+    forward[origin] = 0
+    padded = np.append(data, np.zeros(trie.longest, np.uint8))
+    arcs: list[tuple] = []
     for at in range(size[0]):
         live = np.arange(np.searchsorted(-size, -at, "left"))  # longer than ``at``
         state = np.zeros(len(live), np.int32)
-        for width in range(1, size[0] - at + 1):
+        for width in range(1, min(trie.longest, size[0] - at) + 1):
             state = trie.step(state, padded[begin[live] + at + width - 1])
             on = (state > 0) & (size[live] >= at + width)
             live, state = live[on], state[on]
@@ -128,22 +144,20 @@ def sample_pieces(part: pa.RecordBatch, trie: Trie, seed: int) -> tuple[np.ndarr
             whole = trie.id[state] >= 0
             if whole.any():
                 unit, piece = live[whole], state[whole]
-                weight = forward[at, unit] * trie.weight[piece]
-                forward[at + width, unit] += weight
-                into.setdefault(at + width, []).append((width, unit, weight, trie.id[piece]))
+                start = origin[unit] + at
+                weight = forward[start] + trie.weight[piece]
+                forward[start + width] = np.logaddexp(forward[start + width], weight)
+                arcs.append((start + width, np.full(len(unit), width, np.int32), weight, trie.id[piece]))
     # Arcs sorted by unit and end, with running sums of weight: a draw is one binary search.
-    node = np.concatenate([unit * (size[0] + 1) + end for end, found in into.items() for _, unit, _, _ in found])
-    width = np.concatenate([np.full(len(unit), w, np.int32) for found in into.values() for w, unit, _, _ in found])
-    weight = np.concatenate([x for found in into.values() for _, _, x, _ in found])
-    piece = np.concatenate([x for found in into.values() for _, _, _, x in found])
+    node, width, weight, piece = (np.concatenate(x) for x in zip(*arcs))
     order = np.argsort(node, kind="stable")
     node, width, weight, piece = node[order], width[order], weight[order], piece[order]
     first = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
-    share = weight / np.repeat(np.add.reduceat(weight, first), np.diff(np.append(first, len(node))))
+    share = np.exp(weight - forward[node])
     share = np.cumsum(share) - np.repeat((np.cumsum(share) - share)[first], np.diff(np.append(first, len(node))))
-    row = np.full(len(one) * (size[0] + 1), -1)
+    row = np.full(len(forward), -1)
     row[node[first]] = first
-    last = np.full(len(one) * (size[0] + 1), -1)
+    last = np.full(len(forward), -1)
     last[node[first]] = np.append(first[1:], len(node)) - 1
 
     text = np.searchsorted(bounds, starts, "right") - 1
@@ -154,7 +168,7 @@ def sample_pieces(part: pa.RecordBatch, trie: Trie, seed: int) -> tuple[np.ndarr
     while len(unit):
         random = mix(random + np.uint64(0x9E3779B97F4A7C15))
         drawn = (random >> np.uint64(11)).astype(np.float64) / 2**53
-        here = spelled[unit] * (size[0] + 1) + at
+        here = origin[spelled[unit]] + at
         arc, stop = row[here].copy(), last[here]
         while len(again := np.flatnonzero((share[arc] < drawn) & (arc < stop))):
             arc[again] += 1
