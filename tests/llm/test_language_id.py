@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tideload.llm.language_id import document_languages, fit, predict
+from tideload.llm.language_id import _characters, _grams, document_languages, fit, predict
 from tideload.tables import read_table
 
 
@@ -20,3 +22,12 @@ def test_odd_rows(spark):
     got = predict(docs, fit(docs)).collect()
     assert sorted((r["doc_id"], r["lang_pred"] == "und") for r in got) == [(1, False), (2, False), (3, True), (4, True), (5, False), (5, True)]
     assert {r["lang_pred"] for r in predict(docs, fit(docs.limit(0))).collect()} == {"und"}
+
+
+def test_letters_and_grams_are_characters(spark):
+    docs = spark.createDataFrame([("the cat and the dog " * 3, "en"), ("кот и собака " * 3, "ru")], "text string, lang string")
+    odd = spark.createDataFrame([("12–15 €",), ("😀 …",), ("Собака",)], "text string")
+    assert [r["lang_pred"] for r in predict(odd.coalesce(1).select("text", F.lit(1).alias("x")), fit(docs)).collect()] == ["und", "und", "ru"]
+    batch = pa.RecordBatch.from_pydict({"text": ["猫和狗", "é😀", None, "Ж"]})
+    assert _characters(batch.column("text"))[0].tolist() == [ord(c) for c in "猫和狗é😀Ж"]
+    assert np.bincount(_grams(batch)[1], minlength=4).tolist() == [3, 1, 0, 0]

@@ -9,7 +9,9 @@ sample of them.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,46 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .logistic import softmax, train
-from .textarrays import BYTE_VALUES, LOWER, chunks, flat
+from .textarrays import chunks, flat, mix
 
 #: Hashed n-grams.
 FEATURES = 1 << 15
 #: Documents per language that the fit takes, about; more are left out by hash of the text.
 SAMPLE = 1500
-LETTER = np.array([65 <= b < 91 or 97 <= b < 123 or b >= 128 for b in range(256)])
 UNKNOWN = "und"
 
 
+@lru_cache(maxsize=1)
+def _alphabet() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point whether it is a letter, and a random value: that of its lower case, or of a space if it is in no word."""
+    kinds = np.array([unicodedata.category(chr(c))[0] for c in range(0x110000)])
+    lower = np.where((kinds == "L") | (kinds == "M"), np.arange(0x110000), 32)  # marks are vowels in many scripts
+    for c in np.flatnonzero(kinds == "L"):
+        small = chr(c).lower()
+        if len(small) == 1:
+            lower[c] = ord(small)
+    return kinds == "L", mix(lower.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+
+
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts and the bounds between them."""
+    data, bounds = flat(texts)
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    codes = data[starts].astype(np.int32)
+    padded = np.append(data, np.zeros(3, np.uint8))
+    for least, most, size in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3), (0xF0, 0xF8, 4)):
+        at = np.flatnonzero((data[starts] >= least) & (data[starts] < most))
+        code = codes[at] - least
+        for k in range(1, size):
+            code = code << 6 | padded[starts[at] + k] & 0x3F
+        codes[at] = np.minimum(code, 0x10FFFF)
+    return codes, np.searchsorted(starts, bounds)
+
+
 def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of letters (others count as one space) and the text of each."""
-    data, bounds = flat(batch.column("text"))
-    values = BYTE_VALUES[np.where(LETTER, LOWER, 32)[data]]
+    data, bounds = _characters(batch.column("text"))
+    values = _alphabet()[1][data]
     text = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
     out, owners = [], []
     for n in (2, 3):
@@ -113,8 +141,8 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
         for batch in batches:
             for part in chunks(batch, "text", 1 << 20):
                 gram, text = _grams(part)
-                data, bounds = flat(part.column("text"))
-                letters = np.concatenate(([0], np.cumsum(LETTER[data])))[bounds]
+                data, bounds = _characters(part.column("text"))
+                letters = np.concatenate(([0], np.cumsum(_alphabet()[0][data])))[bounds]
                 n = np.maximum(1, np.bincount(text, minlength=part.num_rows))
                 scores = np.stack([np.bincount(text, w[gram, k], part.num_rows) / n for k in range(len(classes))], 1) + bias
                 chance = softmax(scores)
