@@ -58,3 +58,22 @@ def member_table(values: DataFrame) -> Broadcast:
 def maybe_member(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes.view(np.int64) & (8 * len(table) - 1)
     return (table[slot >> 3] >> (slot & 7)) & 1 == 1
+
+
+#: Rows of a table that every task may hold.
+SMALL_TABLE = 100_000
+
+
+def join_small(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with the columns of a written ``table`` that has at most one row per key; nulls match nulls.
+
+    Up to SMALL_TABLE rows the table goes to every task, so that ``rows`` stay
+    where they are.  A longer one is dealt out by key, where Spark splits
+    partitions that a frequent key fills.
+    """
+    table = F.broadcast(table) if table.count() <= SMALL_TABLE else table
+    renamed = table.withColumnsRenamed({k: f"_small_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_small_{k}"))
+    return rows.join(renamed, same).drop(*(f"_small_{k}" for k in keys))
