@@ -12,6 +12,7 @@ import codecs
 import csv
 import io
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ PROFILE = StructType([
     StructField("bytes", LongType()), StructField("decodes", BooleanType()),
     StructField("utf8_valid", BooleanType()), StructField("line_ending", StringType()),
     StructField("header", ArrayType(StringType())), StructField("first_char", StringType()),
+    StructField("quoted_breaks", BooleanType()),
 ])
 
 
@@ -55,6 +57,8 @@ class _Profiler:
         self.utf8_ok = True
         self.lf = self.crlf = 0
         self.prev_cr = False
+        self.quotes = 0
+        self.quoted_breaks = False  # a line break after an odd number of quotes stands inside a value
         self.head = b""
         self.head_done = False
         self.first_char = None
@@ -79,10 +83,15 @@ class _Profiler:
             self.lf += lfs
             self.crlf += crlfs
             self.prev_cr = chunk[-1:] == b"\r"
+            if self.quotes % 2 or b'"' in chunk:
+                data = np.frombuffer(chunk, np.uint8)
+                marks = np.flatnonzero(data == ord('"'))
+                before = np.searchsorted(marks, np.flatnonzero(data == ord("\n")))
+                self.quoted_breaks |= bool(((before + self.quotes) % 2).any())
+                self.quotes += len(marks)
             if not self.head_done:
                 self.head += chunk
-                if b"\n" in self.head or len(self.head) > CHUNK:
-                    self.head_done = True
+                self.head_done = b"\n" in chunk
 
     def result(self):
         if self.lf == 0:
@@ -103,7 +112,7 @@ class _Profiler:
             if line.strip():
                 header = [h.strip() for h in next(csv.reader(io.StringIO(line), delimiter=self.delimiter[:1]))]
         return {"bytes": self.size, "decodes": self.decodes, "utf8_valid": self.utf8_ok,
-                "line_ending": ending, "header": header, "first_char": first_char}
+                "line_ending": ending, "header": header, "first_char": first_char, "quoted_breaks": self.quoted_breaks}
 
 
 def profile_bytes(content: bytes, encoding, delimiter=None) -> dict:
