@@ -25,3 +25,12 @@ def test_held_out_documents_and_odd_texts(spark):
     odd = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("x"))
     assert sorted((r["doc_id"], r["predicted"]) for r in predict(odd, model).collect()) == [(1, 1), (2, 1), (3, 0), (4, 0), (5, 0), (5, 0)]
     assert predict(odd, fit(docs.limit(0), labels)).where("predicted = 1").isEmpty()
+
+
+def test_toxic_texts_are_found_in_every_language(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held = docs.where(held_out())
+    found = predict(held.select("doc_id", "text"), fit(docs, labels.where(~held_out()))).join(labels.where("toxic = 1"), "doc_id").join(held.select("doc_id", "lang"), "doc_id")
+    recall = {r["lang"]: r["recall"] for r in found.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) > 0.75

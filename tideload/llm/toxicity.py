@@ -1,13 +1,15 @@
 """Toxicity from bags of subwords.
 
-A word is the mean of its character n-gram vectors, a stretch of text the mean
-of its words, and a linear softmax tells toxic stretches from others.  Vectors
-and softmax are trained together, so a misspelt insult that never occurred is
-still close to the insult it resembles.  A text is as toxic as its worst
-stretch: a few words among thousands would vanish in one mean over the text.
-
-Labels mark whole texts.  Training starts from the words that set toxic texts
-apart, and then moves the positive examples to the stretches it finds worst.
+A word is the mean of vectors for its character n-grams and for itself, a
+stretch of text the mean of its words, and a linear softmax over that mean tells
+toxic stretches from others.  Vectors and softmax are trained together, so a
+misspelt insult that never occurred is still close to the insult it resembles.
+
+Labels mark whole texts, though a few words among thousands make one toxic.  So
+a text is taken to be free of toxicity if all its stretches are, and training
+maximises the likelihood of the labels under that rule: it finds the stretches
+by itself, in every language that the labels cover.  Only n-grams that set toxic
+texts apart have vectors; all others stand for nothing in either direction.
 """
 
 from __future__ import annotations
@@ -22,161 +24,179 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .language_id import held_out
-from .textarrays import ALPHANUMERIC, BYTE_VALUES, LOWER, chunks, flat, owner, positions, words
+from .textarrays import ALPHANUMERIC, BYTE_VALUES, chunks, flat, owner, positions, running_hash, span_hash, words
 
-SUBWORDS = 1 << 18
-SIZES = (3, 4, 5)
-DIMENSIONS = 8
+#: Slots for the scores of hashed subwords.
+SLOTS = 1 << 22
+SIZES = (3, 4, 5, 6, 7)
+DIMENSIONS = 4
 #: Words of a stretch.
 STRETCH = 8
 #: Labelled texts per class that training takes, about.
-SAMPLE = 1000
-ROUNDS, STEPS, RATE = 1, 50, 0.1
-
-
-def _spaced(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case text with a space for every other character and around every text."""
+SAMPLE = 2000
+#: Texts whose subwords are counted at a time.
+BLOCK = 256
+#: A missed toxic text counts as much as this many false alarms.
+MISS = 5
+#: An n-gram is telling if its log odds of toxicity exceed 0 by this many standard errors.
+CERTAIN = 2.8
+#: Chance that a text is labelled toxic for something that its wording doesn't show.
+UNSEEN = 0.1
+STEPS, RATE, SHRINK = 100, 0.1, 1e-5
+
+#: Log odds of toxicity of a stretch without telling words.
+IDLE = -5.0
+
+
+def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text with a space for every character that is in no word and around every text; starts and ends of words, and words before each text."""
+    data, bounds = flat(texts)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     out = np.full(len(data) + len(bounds) + max(SIZES), 32, np.uint8)
-    out[np.arange(len(data)) + text + 1] = np.where(ALPHANUMERIC, LOWER, 32)[data]
-    return out, bounds + np.arange(len(bounds))
+    out[np.arange(len(data)) + text + 1] = np.where(ALPHANUMERIC[data], data, 32)
+    bounds = bounds + np.arange(len(bounds))
+    return out, *words(out[: bounds[-1] + 1], bounds, np.arange(256) != 32)
 
 
 def _subwords(data: np.ndarray, size: int) -> np.ndarray:
-    """The hashed n-gram that starts at each byte."""
+    """The slot of the n-gram that starts at each byte."""
     values, value = BYTE_VALUES[data], np.full(len(data) - size + 1, size, np.uint64)
     for k in range(size):
         value = value * np.uint64(0x9E3779B97F4A7C15) + values[k : k + len(value)]
-    return (value >> np.uint64(46)).view(np.int64)
+    return (value >> np.uint64(42)).view(np.int64)
+
+
+def _whole(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (span_hash(running_hash(BYTE_VALUES[data]), starts, ends) >> np.uint64(42)).view(np.int64)
+
+
+def _counts(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Subwords of each word: its n-grams, with the spaces around it, and itself."""
+    return 1 + sum(np.maximum(0, ends - starts + 3 - size) for size in SIZES)
 
 
 def _word_scores(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The mean score of each word's n-grams, its edges included."""
-    total, n = np.zeros(len(starts)), np.zeros(len(starts))
+    total = scores[_whole(data, starts, ends)].astype(np.float64)
     for size in SIZES:
         running = np.concatenate(([0], np.cumsum(scores[_subwords(data, size)], dtype=np.float64)))
-        last = np.maximum(starts - 1, ends + 2 - size)
-        total += running[last] - running[starts - 1]
-        n += last - (starts - 1)
-    return total / np.maximum(1, n)
+        total += running[np.maximum(starts - 1, ends + 2 - size)] - running[starts - 1]
+    return total / _counts(starts, ends)
+
+
+def _stretches(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every stretch and the text it belongs to; a text's last stretch may be shorter."""
+    text = owner(before)
+    first = np.flatnonzero((np.arange(len(text)) - before[text]) % STRETCH == 0)
+    return first, text[first]
+
+
+def _sums(group: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each group."""
+    return np.stack([np.bincount(group, column, size) for column in rows.T], 1)
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """About SAMPLE texts of each class."""
+    """About SAMPLE texts of each class, with the number of labelled texts that each stands for."""
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     sizes = known.groupBy("toxic").agg(F.count("*").alias("size"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = known.join(F.broadcast(sizes), "toxic").where(place * F.col("size") < SAMPLE).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas()
+    chosen = known.join(F.broadcast(sizes), "toxic").where(place * F.col("size") < SAMPLE)
+    weight = F.greatest(F.lit(1.0), F.col("size") / SAMPLE)
+    return docs.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(chosen.select("doc_id", "toxic", weight.alias("weight"))), "doc_id").drop("doc_id").toPandas()
+
+
+def _telling(entries: np.ndarray, owners: np.ndarray, count: np.ndarray, spelled: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each subword number, whether the texts that have it are toxic more often than others, beyond chance."""
+    begin, in_all, in_toxic = np.cumsum(count) - count, *np.zeros((2, entries.max() + 1))
+    pairs = np.unique(text * len(count) + spelled)
+    doc, word = pairs // len(count), pairs % len(count)
+    for start in range(0, len(toxic), BLOCK):
+        part = slice(*np.searchsorted(doc, (start, start + BLOCK)))
+        seen = np.unique(entries[positions(begin[word[part]], count[word[part]])] * BLOCK + np.repeat(doc[part] - start, count[word[part]]))
+        subword, is_toxic = seen // BLOCK, toxic[start + seen % BLOCK]
+        in_all += np.bincount(subword, minlength=len(in_all))
+        in_toxic += np.bincount(subword[is_toxic], minlength=len(in_all))
+    a, b = in_toxic + 0.5, in_all - in_toxic + 0.5
+    return np.log(a / b * (~toxic).sum() / toxic.sum()) > CERTAIN * np.sqrt(1 / a + 1 / b)
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float]:
-    """A score per subword, and the slope and offset that turn the worst stretch into a probability."""
+def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks: a score per slot.
+
+    Without texts of both classes no text will be found toxic.
+    """
     rows = _labelled(docs, labels)
-    data, bounds = _spaced(*flat(pa.array(rows["text"], pa.string())))
-    toxic = rows["toxic"].to_numpy() == 1
-    starts, ends, before = words(data[: bounds[-1] + 1], bounds, data_words)
+    toxic, weight = rows["toxic"].to_numpy() == 1, rows["weight"].to_numpy(np.float64)
+    nothing = np.zeros(SLOTS, np.float32)
+    data, starts, ends, before = _spaced(pa.array(rows["text"], pa.string()))
     if not len(starts) or toxic.all() or not toxic.any():
-        return np.zeros(SUBWORDS, np.float32), 1.0, -5.0
-    text = owner(before)
-    spelled = pd.factorize(np.array([data[s:e].tobytes() for s, e in zip(starts, ends)], object))[0]
-    # Stretches: every STRETCH words of a text; the last one of a text may be shorter.
-    place = np.arange(len(starts)) - before[text]
-    stretch = np.cumsum((place % STRETCH == 0)) - 1
-    first = np.flatnonzero(place % STRETCH == 0)
-    of_text = text[first]
-    one = np.unique(spelled, return_index=True)[1]  # one place of each word
-    grams, owners = [], []
+        return nothing
+    # Each different word once, with its subwords one after another.
+    whole = span_hash(running_hash(BYTE_VALUES[data]), starts, ends)
+    _, one, spelled = np.unique(whole, return_index=True, return_inverse=True)
+    grams, owners = [_whole(data, starts[one], ends[one])], [np.arange(len(one))]
     for size in SIZES:
         n = np.maximum(0, ends[one] - starts[one] + 3 - size)
         grams.append(_subwords(data, size)[positions(starts[one] - 1, n)])
         owners.append(np.repeat(np.arange(len(one)), n))
     grams, owners = np.concatenate(grams), np.concatenate(owners)
-    used, grams = np.unique(grams, return_inverse=True)
-    share = 1 / np.maximum(1, np.bincount(owners, minlength=len(one)))
-
-    # How far each n-gram sets toxic texts apart, by the texts that have it; a word is as telling as its most telling n-gram.
     order = np.argsort(owners, kind="stable")
-    n = np.bincount(owners, minlength=len(one))
-    pairs = np.unique(spelled.astype(np.int64) * len(rows) + text)
-    of_pair = order[positions((np.cumsum(n) - n)[pairs // len(rows)], n[pairs // len(rows)])]
-    seen = np.unique(grams[of_pair] * len(rows) + np.repeat(pairs % len(rows), n[pairs // len(rows)]))
-    in_toxic, in_all = (np.bincount(seen[keep] // len(rows), minlength=len(used)) for keep in (toxic[seen % len(rows)], slice(None)))
-    a, b = in_toxic + 0.5, in_all - in_toxic + 0.5
-    apart = np.log(a / b * (~toxic).sum() / toxic.sum()) - 1.65 * np.sqrt(1 / a + 1 / b)  # log odds, at the low end of what so few texts show
-    telling = np.full(len(one), -np.inf)
-    np.maximum.at(telling, owners, apart[grams])
+    (slots, grams), owners = np.unique(grams[order], return_inverse=True), owners[order]
+    count = _counts(starts[one], ends[one])
+    telling = _telling(grams, owners, count, spelled, owner(before), toxic)
+    if not telling.any():
+        return nothing
+    owners, grams, slots = owners[telling[grams]], (np.cumsum(telling) - 1)[grams[telling[grams]]], slots[telling]
+    # Words and stretches without telling subwords say nothing and needn't be computed.
+    spoken, owners = np.unique(owners, return_inverse=True)
+    count, number = count[spoken], np.full(len(one), -1)
+    number[spoken] = np.arange(len(spoken))
+    first, of_text = _stretches(before)
+    said = np.flatnonzero(number[spelled] >= 0)
+    used, stretch = np.unique(np.searchsorted(first, said, "right") - 1, return_inverse=True)
+    word, of_text = number[spelled[said]], of_text[used]
 
     chance = np.random.default_rng(0)
-    vectors, output, bias = chance.normal(0, 0.1, (len(used), DIMENSIONS)), chance.normal(0, 0.1, DIMENSIONS), -1.0
-    worst = telling[spelled]
-    for _ in range(ROUNDS + 1):
-        level = np.maximum.reduceat(worst, first)  # how bad each stretch is thought to be
-        top = np.full(len(rows), -np.inf)
-        np.maximum.at(top, of_text, level)
-        positive = toxic[of_text] & (level >= top[of_text]) & (level > np.quantile(top[~toxic & np.isfinite(top)], 0.95))
-        others = np.flatnonzero(~toxic[of_text])
-        others = chance.choice(others, min(len(others), 10 * max(1, positive.sum())), replace=False)
-        chosen = np.concatenate((np.flatnonzero(positive), others))
-        y = np.concatenate((np.ones(positive.sum()), np.zeros(len(others))))
-        number = np.full(len(first), -1)
-        number[chosen] = np.arange(len(chosen))
-        inside = np.flatnonzero(number[stretch] >= 0)
-        row, word = number[stretch[inside]], spelled[inside]
-        squares = [np.full_like(vectors, 1e-8), np.full_like(output, 1e-8), 1e-8]
-        for _ in range(STEPS):
-            means = np.stack([np.bincount(owners, vectors[grams, d], len(one)) for d in range(DIMENSIONS)], 1) * share[:, None]
-            hidden = np.stack([np.bincount(row, means[word, d], len(chosen)) for d in range(DIMENSIONS)], 1) / STRETCH
-            error = 1 / (1 + np.exp(-(hidden @ output * STRETCH + bias))) - y
-            error *= np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, len(y) - y.sum()))
-            back = np.bincount(word, error[row], len(one)) * share
-            gradients = [np.bincount(grams, back[owners], len(used))[:, None] * output + 1e-6 * vectors, hidden.T @ error * STRETCH, error.sum()]
-            for k, g in enumerate(gradients):
-                squares[k] = squares[k] + g**2
-            vectors = vectors - RATE * gradients[0] / np.sqrt(squares[0])
-            output = output - RATE * gradients[1] / np.sqrt(squares[1])
-            bias -= RATE * gradients[2] / np.sqrt(squares[2])
-        scores = np.zeros(SUBWORDS, np.float32)
-        scores[used] = vectors @ output
-        worst = _word_scores(data, starts, ends, scores)
-    top = _worst_stretch(worst, before)
-    cuts = np.quantile(top, np.linspace(0.01, 0.99, 197))
-    gap = np.array([(top[toxic] > c).mean() + 3 * (top[~toxic] <= c).mean() for c in cuts])
-    best = cuts[gap >= gap.max() - 1e-9]
-    middle = (best[0] + best[-1]) / 2
-    spread = max(1e-3, np.median(top[toxic]) - middle)
-    return scores, 3 / spread, -3 * middle / spread
-
-
-#: In the spaced text, a word is whatever is no space.
-data_words = np.arange(256) != 32
-
-
-def _worst_stretch(scores: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """For each text the largest sum over STRETCH words that follow each other (0 at least)."""
-    running = np.concatenate((np.zeros(1), np.cumsum(scores)))
-    end = np.arange(1, len(running))
-    begin = np.maximum(end - STRETCH, before[owner(before)])
-    out = np.zeros(len(before) - 1)
-    np.maximum.at(out, owner(before), running[end] - running[begin])
-    return out
-
-
-def predict(docs: DataFrame, model: tuple[np.ndarray, float, float]) -> DataFrame:
-    """The other columns of ``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on); an empty text has its own low score."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    vectors, output, bias = chance.normal(0, 0.1, (len(slots), DIMENSIONS)), chance.normal(0, 0.7, (DIMENSIONS, 2)), np.array([0.0, IDLE])
+    importance = np.where(toxic, MISS * weight, weight)
+    importance /= importance.sum()
+    squares = [np.full_like(x, 1e-8) for x in (vectors, output)]
+    for _ in range(STEPS):
+        means = _sums(owners, vectors[grams], len(spoken)) / count[:, None]
+        hidden = _sums(stretch, means[word], len(used))
+        scores = np.einsum("sd,dk->sk", hidden, output) + bias
+        toxicity = scores[:, 1] - scores[:, 0]
+        share = 1 / (1 + np.exp(-np.clip(toxicity, -30, 30)))  # the softmax for toxic
+        doubt = UNSEEN + np.maximum(0, np.bincount(of_text, np.logaddexp(0, toxicity) - np.logaddexp(0, IDLE), len(rows)))  # minus the log chance of no toxic stretch
+        slope = (importance * np.where(toxic, -1 / np.expm1(np.minimum(doubt, 30)), 1.0))[of_text]
+        error = np.stack((-slope * share, slope * share), 1)
+        back = _sums(word, np.einsum("sk,dk->sd", error, output)[stretch], len(spoken)) / count[:, None]
+        gradients = _sums(grams, back[owners], len(slots)) + SHRINK * vectors, np.einsum("sd,sk->dk", hidden, error) + SHRINK * output
+        for x, square, gradient in zip((vectors, output), squares, gradients):
+            square += gradient**2
+            x -= RATE * gradient / np.sqrt(square)
+    table = np.zeros(SLOTS, np.float32)
+    table[slots] = vectors @ (output[:, 1] - output[:, 0])
+    return table
+
+
+def predict(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """The other columns of ``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on); a null or empty text scores 0."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 16 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, slope, offset = shared.value
+        scores = shared.value
         for batch in batches:
             for part in chunks(batch, "text", 1 << 20):
-                data, bounds = _spaced(*flat(part.column("text")))
-                starts, ends, before = words(data[: bounds[-1] + 1], bounds, data_words)
-                score = 1 / (1 + np.exp(-np.clip(slope * _worst_stretch(_word_scores(data, starts, ends, scores), before) + offset, -30, 30)))
+                data, starts, ends, before = _spaced(part.column("text"))
+                first, of_text = _stretches(before)
+                found = np.add.reduceat(_word_scores(data, starts, ends, scores), first) if len(first) else np.zeros(0)
+                doubt = np.bincount(of_text, np.logaddexp(0, found + IDLE) - np.logaddexp(0, IDLE), part.num_rows)
+                score = -np.expm1(-np.maximum(0, doubt))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["doc", "score", "predicted"])
 
     others = [c for c in docs.columns if c not in ("text", "score", "predicted")]
-    wide = docs.select(F.struct(*others).alias("doc"), "text")
+    wide = docs.select(F.struct(*others).alias("doc"), F.lower("text").alias("text"))
     fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in wide.schema["doc"].dataType)
     return wide.mapInArrow(run, f"doc struct<{fields}>, score double, predicted int").select("doc.*", "score", "predicted")
 
