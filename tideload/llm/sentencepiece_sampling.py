@@ -32,6 +32,8 @@ LONG_UNIT = 40
 #: Exponent on piece probabilities: near 0 any path is as likely, large values give the best one.
 SHARPNESS = 1.0
 BYTE_WEIGHT = 1e-7
+#: Bytes of text in one lattice; every byte takes about 200 more while it is sampled.
+LATTICE_BYTES = 1 << 19
 
 
 def load_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
@@ -198,7 +200,7 @@ def encode(docs: DataFrame, model_path: str, seed: int = 0) -> DataFrame:
         if not made:
             made.append(Trie(*shared.value))
         for batch in batches:
-            for part in chunks(batch, "text", 2 << 20):
+            for part in chunks(batch, "text", LATTICE_BYTES):
                 ids, before = sample_pieces(part, made[0], seed)
                 yield pa.RecordBatch.from_arrays([part.column("doc"), lists(ids, before)], ["doc", "pieces"])
 
