@@ -7,9 +7,10 @@ of each, in any order that all sets follow; here frequent shingles come last.
 Equal sets are collapsed before anything is joined, and sets with the same
 prefix and size form one group that is looked up once.  Candidates are
 collected in two passes.  The first compares each set with its likeliest
-neighbour, which joins families of copies into components at linear cost.
-The second compares all that still lie in different components, so no link is
-lost and a family of thousands never yields all its pairs.
+neighbour, then with the likeliest one of another component, and so on while
+that joins components; families of copies become one at linear cost.  The
+second compares all that still lie in different components, so no link is lost
+and a family of thousands never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -166,6 +167,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> Dat
     return save(texts.groupBy("a", "b").agg(of("a"), of("b")).mapInArrow(similar, "a long, b long"), "links")
 
 
+def _neighbours_apart(members: DataFrame) -> DataFrame:
+    """For ``members`` (token, set_id, n, root): each set with the one of another component that most often stands before it in its tokens' lists."""
+    by_size = Window.partitionBy("token").orderBy("n", "set_id")
+    listed = members.withColumn("before", F.lag(F.struct("set_id", "n", "root")).over(by_size))
+    other = F.last(F.when(F.col("before.root") != F.col("root"), F.col("before")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    near = listed.withColumn("other", other).where(100 * F.col("other.n") >= PERCENT * F.col("n")).groupBy("set_id", F.col("other.set_id").alias("other")).agg(F.count("*").alias("n"))
+    return near.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("n", "other")).getField("other").alias("b"))
+
+
+def _joining(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links (a, b) between components instead of sets."""
+    root = lambda side: placed.select(F.col("set_id").alias(side), F.col("root").alias(f"{side}_root"))
+    return save(links.join(root("a"), "a").join(root("b"), "b").where("a_root != b_root").select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct(), "joining-links")
+
+
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (set_id, group, root) with linked components made one."""
+    roots = components(links).withColumnRenamed("root", "joined")
+    return save(placed.join(roots, placed.root == roots.node, "left").select("set_id", "group", F.coalesce("joined", "root").alias("root")), "placed")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(_key, n_shingles, root) per document key of ``docs`` (_key, text).
 
@@ -197,9 +219,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = _verified(first, docs, sets, levels)
 
     roots = components(links)
-    placed = sets.join(roots, sets.set_id == roots.node, "left").select("set_id", "group", F.coalesce("root", "set_id").alias("root"))
-    members = placed.join(groups.select("group", "a"), "group").select("a", "set_id", "root")
-    members = save(postings.join(members, "a").select("token", "set_id", "n", "root"), "members")
+    placed = save(sets.join(roots, sets.set_id == roots.node, "left").select("set_id", "group", F.coalesce("root", "set_id").alias("root")), "placed")
+    while True:
+        members = placed.join(groups.select("group", "a"), "group").select("a", "set_id", "root")
+        members = save(postings.join(members, "a").select("token", "set_id", "n", "root"), "members")
+        tried = save(_neighbours_apart(members).select(*in_order).distinct(), "pairs-apart")
+        found = _joining(_verified(tried, docs, sets, levels), placed)
+        placed = _merged(placed, found)
+        if 10 * found.count() <= tried.count():  # few are left that are alike; those come below
+            break
+    members = save(members.drop("root").join(placed.select("set_id", "root"), "set_id"), "members")
     several = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
     apart = members.join(several, "token")
     other = apart.select("token", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
@@ -216,10 +245,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     pairs = counted.select("set_id", "other").union(twins.select("set_id", "other")).select(F.col("set_id").alias("a"), F.col("other").alias("b"))
     pairs = pairs.select(*in_order).distinct()
     more = _verified(pairs.join(first, ["a", "b"], "left_anti"), docs, sets, levels)
-    if not more.isEmpty():
-        roots = components(links.union(more))
-    return documents.join(roots, documents.set_id == roots.node, "left").select(
-        "_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "set_id")).alias("root"))
+    placed = _merged(placed, _joining(more, placed))
+    return documents.join(placed.select("set_id", "root"), "set_id", "left").select("_key", F.col("n").alias("n_shingles"), "root")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
