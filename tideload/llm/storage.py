@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir, ship_package
+from ..sinks.tables import drop_folder
+
+
+#: Lists that every saved table is entered in while they are watched.
+_watched: list[list[str]] = []
+
+
+@contextmanager
+def working_tables(tables: list[str]) -> Iterator[None]:
+    """Enter the folders of all tables that are saved meanwhile in ``tables``, for :func:`remove_tables`."""
+    _watched.append(tables)
+    try:
+        yield
+    finally:
+        _watched.remove(tables)
+
+
+def remove_tables(spark: SparkSession, tables: list[str]) -> None:
+    """Remove tables that :func:`working_tables` listed, once nothing needs them any more."""
+    while tables:
+        drop_folder(spark, tables.pop())
 
 
 def save(frame: DataFrame, name: str) -> DataFrame:
@@ -19,6 +43,8 @@ def save(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     ship_package(spark)
     path = run_dir(spark, name)
+    for tables in _watched:
+        tables.append(path)
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
