@@ -105,19 +105,23 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     return docs.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(chosen.select("doc_id", "toxic", weight.alias("weight"))), "doc_id").drop("doc_id").toPandas()
 
 
-def _telling(entries: np.ndarray, owners: np.ndarray, count: np.ndarray, spelled: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each subword number, whether the texts that have it are toxic more often than others, beyond chance."""
-    begin, in_all, in_toxic = np.cumsum(count) - count, *np.zeros((2, entries.max() + 1))
+def _telling(slots: np.ndarray, count: np.ndarray, spelled: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Slots of subwords whose texts are toxic more often than others, beyond chance.
+
+    ``slots`` lists the subwords of every word, ``count`` of them each.
+    """
+    begin, in_all, in_toxic = np.cumsum(count) - count, *np.zeros((2, SLOTS), np.int32)
     pairs = np.unique(text * len(count) + spelled)
     doc, word = pairs // len(count), pairs % len(count)
     for start in range(0, len(toxic), BLOCK):
         part = slice(*np.searchsorted(doc, (start, start + BLOCK)))
-        seen = np.unique(entries[positions(begin[word[part]], count[word[part]])] * BLOCK + np.repeat(doc[part] - start, count[word[part]]))
-        subword, is_toxic = seen // BLOCK, toxic[start + seen % BLOCK]
-        in_all += np.bincount(subword, minlength=len(in_all))
-        in_toxic += np.bincount(subword[is_toxic], minlength=len(in_all))
-    a, b = in_toxic + 0.5, in_all - in_toxic + 0.5
-    return np.log(a / b * (~toxic).sum() / toxic.sum()) > CERTAIN * np.sqrt(1 / a + 1 / b)
+        seen = np.unique(slots[positions(begin[word[part]], count[word[part]])] * np.int64(BLOCK) + np.repeat(doc[part] - start, count[word[part]]))
+        for counts, chosen in ((in_all, seen), (in_toxic, seen[toxic[start + seen % BLOCK]])):
+            slot, n = np.unique(chosen // BLOCK, return_counts=True)
+            counts[slot] += n.astype(np.int32)
+    found = np.flatnonzero(in_toxic)
+    a, b = in_toxic[found] + 0.5, in_all[found] - in_toxic[found] + 0.5
+    return found[np.log(a / b * (~toxic).sum() / toxic.sum()) > CERTAIN * np.sqrt(1 / a + 1 / b)]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -134,19 +138,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     # Each different word once, with its subwords one after another.
     whole = span_hash(running_hash(BYTE_VALUES[data]), starts, ends)
     _, one, spelled = np.unique(whole, return_index=True, return_inverse=True)
-    grams, owners = [_whole(data, starts[one], ends[one])], [np.arange(len(one))]
+    count = _counts(starts[one], ends[one])
+    filled = np.cumsum(count) - count
+    grams = np.empty(count.sum(), np.int32)
+    grams[filled] = _whole(data, starts[one], ends[one])
+    filled += 1
     for size in SIZES:
         n = np.maximum(0, ends[one] - starts[one] + 3 - size)
-        grams.append(_subwords(data, size)[positions(starts[one] - 1, n)])
-        owners.append(np.repeat(np.arange(len(one)), n))
-    grams, owners = np.concatenate(grams), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    (slots, grams), owners = np.unique(grams[order], return_inverse=True), owners[order]
-    count = _counts(starts[one], ends[one])
-    telling = _telling(grams, owners, count, spelled, owner(before), toxic)
-    if not telling.any():
+        grams[positions(filled, n)] = _subwords(data, size)[positions(starts[one] - 1, n)]
+        filled += n
+    slots = _telling(grams, count, spelled, owner(before), toxic)
+    if not len(slots):
         return nothing
-    owners, grams, slots = owners[telling[grams]], (np.cumsum(telling) - 1)[grams[telling[grams]]], slots[telling]
+    numbers = np.full(SLOTS, -1, np.int32)
+    numbers[slots] = np.arange(len(slots))
+    grams = numbers[grams]
+    owners, grams = np.repeat(np.arange(len(one), dtype=np.int32), count)[grams >= 0], grams[grams >= 0]
     # Words and stretches without telling subwords say nothing and needn't be computed.
     spoken, owners = np.unique(owners, return_inverse=True)
     count, number = count[spoken], np.full(len(one), -1)
