@@ -19,6 +19,7 @@ def by_hand(kind, text):
     try:
         if kind in ("integer", "bigint", "smallint"):
             out[0] = int(re.fullmatch(r"[+-]?[0-9]+", text)[0])
+            out[0].to_bytes(8, signed=True)
         elif kind in ("numeric", "double precision", "real"):
             out[1] = float(re.fullmatch(r"[-+0-9.eE]+", text)[0])
         elif kind == "boolean":
@@ -32,7 +33,7 @@ def by_hand(kind, text):
             out[4] = found.astimezone(dt.timezone.utc).replace(tzinfo=None) if found.tzinfo else found
         else:
             out[5] = text
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, OverflowError):
         return ("bad", *[None] * 6)
     return ("ok", *out)
 
