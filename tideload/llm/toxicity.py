@@ -105,6 +105,24 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     return docs.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(chosen.select("doc_id", "toxic", weight.alias("weight"))), "doc_id").drop("doc_id").toPandas()
 
 
+def _vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All different words, one after another with spaces around them; their starts and ends; the number of each text's words in turn; and words before each text."""
+    spelled, before, known, sizes, spaced = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 20):
+        data, starts, ends, own = _spaced(part.column("text"))
+        spelled.append(span_hash(running_hash(BYTE_VALUES[data]), starts, ends))
+        before.append(before[-1][-1] + own[1:])
+        found, one = np.unique(spelled[-1], return_index=True)
+        known.append(found)
+        sizes.append(ends[one] - starts[one])
+        spaced.append(data[positions(starts[one] - 1, sizes[-1] + 2)])
+    size = np.concatenate(sizes)
+    starts = np.cumsum(size + 2) - size - 1
+    known, one = np.unique(np.concatenate(known), return_index=True)
+    data = np.concatenate([*spaced, np.full(max(SIZES), 32, np.uint8)])
+    return data, starts[one], starts[one] + size[one], np.searchsorted(known, np.concatenate(spelled)), np.concatenate(before)
+
+
 def _telling(slots: np.ndarray, count: np.ndarray, spelled: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Slots of subwords whose texts are toxic more often than others, beyond chance.
 
@@ -132,20 +150,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     rows = _labelled(docs, labels)
     toxic, weight = rows["toxic"].to_numpy() == 1, rows["weight"].to_numpy(np.float64)
     nothing = np.zeros(SLOTS, np.float32)
-    data, starts, ends, before = _spaced(pa.array(rows["text"], pa.string()))
+    data, starts, ends, spelled, before = _vocabulary(pa.array(rows["text"], pa.string()))
     if not len(starts) or toxic.all() or not toxic.any():
         return nothing
-    # Each different word once, with its subwords one after another.
-    whole = span_hash(running_hash(BYTE_VALUES[data]), starts, ends)
-    _, one, spelled = np.unique(whole, return_index=True, return_inverse=True)
-    count = _counts(starts[one], ends[one])
+    count = _counts(starts, ends)
     filled = np.cumsum(count) - count
     grams = np.empty(count.sum(), np.int32)
-    grams[filled] = _whole(data, starts[one], ends[one])
+    grams[filled] = _whole(data, starts, ends)
     filled += 1
     for size in SIZES:
-        n = np.maximum(0, ends[one] - starts[one] + 3 - size)
-        grams[positions(filled, n)] = _subwords(data, size)[positions(starts[one] - 1, n)]
+        n = np.maximum(0, ends - starts + 3 - size)
+        grams[positions(filled, n)] = _subwords(data, size)[positions(starts - 1, n)]
         filled += n
     slots = _telling(grams, count, spelled, owner(before), toxic)
     if not len(slots):
@@ -153,10 +168,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     numbers = np.full(SLOTS, -1, np.int32)
     numbers[slots] = np.arange(len(slots))
     grams = numbers[grams]
-    owners, grams = np.repeat(np.arange(len(one), dtype=np.int32), count)[grams >= 0], grams[grams >= 0]
+    owners, grams = np.repeat(np.arange(len(starts), dtype=np.int32), count)[grams >= 0], grams[grams >= 0]
     # Words and stretches without telling subwords say nothing and needn't be computed.
     spoken, owners = np.unique(owners, return_inverse=True)
-    count, number = count[spoken], np.full(len(one), -1)
+    count, number = count[spoken], np.full(len(starts), -1)
     number[spoken] = np.arange(len(spoken))
     first, of_text = _stretches(before)
     said = np.flatnonzero(number[spelled] >= 0)
