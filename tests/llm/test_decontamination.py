@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
-
+import time
 
 from tideload.llm.decontamination import contamination, find_matches, build_index, item_terms, remove_contaminated
 from tideload.llm.storage import with_key
@@ -66,3 +67,18 @@ def test_proximity_finds_the_same_words_in_another_order(spark):
     items = item_terms(spark.createDataFrame([(9, " ".join(words))], "item_id long, text string"))
     match = find_matches(build_index(docs, items), items).first()
     assert (match["item_id"], match["kind"], match["start"], match["end"]) == ("9", "proximity", 0, 13)
+
+
+def test_very_long_text_of_benchmark_words(spark):
+    """Time grows with the length of a text, not with its square, where every word is one of the benchmark's."""
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(2000)]  # made-up words
+    items = [(i, " ".join(draw.choices(vocabulary, k=60))) for i in range(100)]
+    words = draw.choices(vocabulary, k=200_000)
+    words[150_000:150_060] = items[7][1].split()
+    words[170_000:170_013] = items[8][1].split()[20:33]
+    docs = with_key(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"))
+    start = time.time()
+    found = contamination(docs, spark.createDataFrame(items, "item_id long, text string")).first()
+    assert time.time() - start < 60
+    assert (found["n_words"], found["n_hit"], found["items"], found["contaminated"]) == (200_000, 73, ["7", "8"], False)
