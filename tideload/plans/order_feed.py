@@ -16,7 +16,7 @@ from ..functions.times import in_window, seconds_between
 from ..operators.keys import key_problems
 from ..operators.versions import latest_per_key
 from ..session import run_dir
-from ..sinks.tables import write_parquet
+from ..sinks.tables import stage_batch
 from ..sources.sql import sql_extract
 from ..tables import read_table
 from .order_lines import KEYS, WEEK_END, WEEK_START
@@ -99,9 +99,8 @@ def batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "duplicate_key").otherwise(F.col("reason")))
                 .select("change_seq", *KEYS, "cust_no", "qty", "unit_price", "reason"))
     work = run_dir(spark, "batch-quarantine")
-    screened.write.partitionBy("reason").mode("overwrite").parquet(f"{work}/screened")
-    result = spark.read.parquet(f"{work}/screened")
-    return result.select("change_seq", *KEYS, "cust_no", "qty", "unit_price", "reason")
+    fit = stage_batch(screened.where(F.col("reason").isNull()), f"{work}/stage")
+    return fit.unionByName(stage_batch(screened.where(F.col("reason").isNotNull()), f"{work}/quarantine"))
 
 
 def check_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:

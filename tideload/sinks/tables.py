@@ -42,6 +42,16 @@ def commit_plan(plan: LoadPlan, path: str) -> tuple[DataFrame, dict]:
     return written, plan.counts()
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write ``rows`` into a table partitioned by ``column``, replacing only the partitions they belong to.
+
+    Partitions without new rows keep their files.  Spark moves the new files in
+    place after all of them are written, so ``rows`` may be read from the table
+    itself, and a write that fails before leaves it as it was.
+    """
+    rows.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def drop_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging after a successful load)."""
     jvm = spark.sparkContext._jvm
