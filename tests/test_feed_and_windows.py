@@ -60,6 +60,18 @@ def test_audit_counts_add_up(spark, data_dir):
     assert (one.inserted, one.updated) == (rows["ui"].inserted, rows["ui"].updated)
 
 
+def test_a_run_whose_window_cannot_be_saved_fails_once(spark, small_dir, tmp_path):
+    _, target = jobs._views(spark, small_dir)
+
+    def refuse(params):
+        raise OSError("the parameter store is full")
+    params = jobs._window_params(jobs.WEEK_START, jobs.WEEK_END)
+    outcome = jobs.run_table_job(spark, jobs._upsert_job(), target, params, f"{tmp_path}/run", f"{tmp_path}/history", refuse)
+    assert outcome.status == "FAILED" and outcome.target is target and "full" in outcome.error
+    statuses = [r.status for r in spark.read.parquet(f"{tmp_path}/history").collect()]
+    assert sorted(statuses) == ["FAILED", "RUNNING"]
+
+
 def test_sql_extract_refuses_commands(spark):
     spark.range(3).createOrReplaceTempView("some_table")
     with pytest.raises(NotAQuery):

@@ -8,8 +8,8 @@
 4. land the batch in a target-shaped staging folder;
 5. apply pre step, load mode and post step as one new target contents,
    written once (an empty batch skips all three);
-6. close the audit row with the observed counts, and only then save the
-   window, so a failed run is retried over the same window.
+6. save the window, and then close the audit row with the observed counts; a
+   run that fails at any step before is retried over the same window.
 """
 
 from __future__ import annotations
@@ -100,13 +100,13 @@ def run_table_job(spark: SparkSession, job: TableJob, target: DataFrame, params:
             else:
                 new_target = write_parquet(plan.rows, f"{work}/target")
             counts.update(plan.counts())
-        recorder.close("SUCCESS", counts, now=now)
         if save_window:
             save_window(params)
-        if job.drop_stage:
-            drop_folder(spark, f"{work}/stage")
-        return RunOutcome("SUCCESS", counts, new_target)
     except Exception as exc:
         recorder.close("FAILED", counts, error=f"{type(exc).__name__}: {exc}", now=now)
         return RunOutcome("FAILED", {**counts, "inserted": 0, "updated": 0, "deleted": 0,
                                      "affected": 0}, target, str(exc))
+    recorder.close("SUCCESS", counts, now=now)
+    if job.drop_stage:
+        drop_folder(spark, f"{work}/stage")
+    return RunOutcome("SUCCESS", counts, new_target)

@@ -12,6 +12,7 @@ import datetime as dt
 import json
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +71,10 @@ class WindowStore:
     def _read_end(self) -> dt.datetime:
         try:
             hist = self.spark.read.schema(PARAM_HISTORY_SCHEMA).parquet(self.path)
-        except Exception:
-            return self.first_end
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # no window saved yet
+                return self.first_end
+            raise
         row = (hist.where((F.col("dag_id") == self.job.dag_id)
                           & (F.col("task_name") == self.job.task_name))
                .select(F.max(F.get_json_object("tobe_param", "$['$$P_END_TM']")).alias("e")).first())
