@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows
 from tideload.operators.columns import MappingError, map_columns
 from tideload.plans import customers as c
+from tideload.sinks.files import text_export
 
 
 @pytest.mark.parametrize("query,sql", [
@@ -57,3 +58,22 @@ def test_patch_rows_brute_force(spark, data_dir):
 def test_table_to_file_job(spark, data_dir):
     from tideload.plans import exports
     assert_same_rows(exports.table_to_file_job(spark, data_dir), exports.TABLE_TO_FILE_JOB_SQL, data_dir)
+
+
+NAMES = [None if i % 50 == 0 else f"name {i}, [한글]" for i in range(2000)]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_exported_lines_are_read_in_parallel_and_numbered_in_order(spark, tmp_path, small_blocks):
+    path = str(tmp_path / "names.txt")
+    text_export(spark.createDataFrame(list(enumerate(NAMES)), "id int, name string"), path, order=["id"])
+    lines = c.read_lines(spark, path)
+    assert lines.rdd.getNumPartitions() > 2
+    assert sorted(map(tuple, lines.collect())) == [(i + 1, n or "") for i, n in enumerate(NAMES)]

@@ -7,7 +7,7 @@ legacy Korean charsets, each read back the way a consumer would read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -159,14 +159,19 @@ def customer_names_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
-    """(line_no, line_text) of a text file, lines split at LF or CR LF."""
-    raw = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), charset)
-    lines = raw.select(F.posexplode(F.split(text, "\r?\n")).alias("pos", "line_text"),
-                       F.size(F.split(text, "\r?\n")).alias("n"), text.alias("t"))
-    ends_with_break = F.col("t").rlike("\n$")
-    keep = ~(ends_with_break & (F.col("pos") == F.col("n") - 1)) & (F.length("t") > 0)
-    return lines.where(keep).select((F.col("pos") + 1).cast("int").alias("line_no"), "line_text")
+    """(line_no, line_text) of a text file, lines split at LF or CR LF.
+
+    Many tasks read the file, each a block of it.  A line's number is its place
+    in its block after the lines of the blocks before.
+    """
+    text = F.decode(F.col("value").cast("binary"), charset)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.regexp_replace(text, r"\r\z", "").alias("line_text"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"))
+    blocks = lines.groupBy("block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.select("block", (before - F.col("first") + 1).alias("shift"))  # one row per block
+    return lines.join(F.broadcast(blocks), "block").select((F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line_text")
 
 
 HANGUL_OR_ASCII = "^[\\x{0000}-\\x{007F}\\x{AC00}-\\x{D7A3}]*$"
