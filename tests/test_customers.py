@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows
 from tideload.operators.columns import MappingError, map_columns
 from tideload.plans import customers as c
-from tideload.sinks.files import text_export
+from tideload.sinks.files import json_export, text_export
 
 
 @pytest.mark.parametrize("query,sql", [
@@ -77,3 +77,13 @@ def test_exported_lines_are_read_in_parallel_and_numbered_in_order(spark, tmp_pa
     lines = c.read_lines(spark, path)
     assert lines.rdd.getNumPartitions() > 2
     assert sorted(map(tuple, lines.collect())) == [(i + 1, n or "") for i, n in enumerate(NAMES)]
+
+
+def test_exported_json_array_is_read_in_parallel(spark, tmp_path, small_blocks):
+    path, df = str(tmp_path / "names.json"), spark.createDataFrame(list(enumerate(NAMES)), "id int, name string")
+    json_export(df, path, order=["id"])
+    objects = c.read_json_lines(spark, path, "id int, name string")
+    assert objects.rdd.getNumPartitions() > 2
+    assert sorted(map(tuple, objects.collect())) == list(enumerate(NAMES))
+    json_export(df.limit(0), path)
+    assert c.read_json_lines(spark, path, "id int, name string").count() == 0

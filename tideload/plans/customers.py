@@ -140,8 +140,7 @@ def customers_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _customers(spark, data_dir)
     path = f"{run_dir(spark, 'json-export')}/customers.json"
     json_export(df, path, order=["cust_no"])
-    schema = ", ".join(f"`{c}` string" for c in df.columns)
-    back = spark.read.schema(schema).option("multiLine", True).json(path)
+    back = read_json_lines(spark, path, ", ".join(f"`{c}` string" for c in df.columns))
     return back.withColumn("created_at", F.to_timestamp_ntz("created_at"))
 
 
@@ -158,6 +157,13 @@ def customer_names_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, path)
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The objects of an exported JSON array, which has one object per line, read by many tasks."""
+    line = F.regexp_replace("value", r"^\[|[,\]]\z", "")
+    objects = spark.read.text(path, lineSep="\n").select(line.alias("obj")).where("obj <> ''")
+    return objects.select(F.from_json("obj", schema).alias("o")).select("o.*")
+
+
 def read_lines(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
     """(line_no, line_text) of a text file, lines split at LF or CR LF.
 
