@@ -1,9 +1,9 @@
 """Batch-numbered state folders for ``foreachBatch`` sinks.
 
-Micro-batch ``n`` reads the newest state committed by a batch before ``n``
-and writes its own state to ``<root>/batch=<n>``, then a marker file.  A
-replayed batch (after a failure or restart) recomputes from the same earlier
-state and overwrites its own folder, so each batch takes effect exactly once.
+Micro-batch ``n`` writes what it adds to ``<root>/batch=<n>``, then a marker
+file; readers take the folders that have one.  A replayed batch (after a
+failure or restart) overwrites its own folder, so each batch takes effect
+exactly once.
 """
 
 from __future__ import annotations
@@ -31,11 +31,6 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    earlier = [b for b in committed_batches(spark, root) if b < batch_id]
-    return earlier[-1] if earlier else None
-
-
 def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
