@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from tideload.llm.jaccard_join import document_components, keep_one_of_each
+from pyspark.sql import functions as F
+
+from tideload.llm import components
+from tideload.llm.jaccard_join import _pairs_apart, document_components, keep_one_of_each
 from tideload.tables import read_table
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -68,3 +71,24 @@ def test_one_row_of_each_component_stays(spark):
     left = keep_one_of_each(docs)
     assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [1, 5, 6, 7]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_texts_that_quote_one_passage_are_no_candidates(spark):
+    # Of 44 shingles each, the last 36 are the passage's: too few for 75 %.  With 41 they are enough.
+    quotes = spark.range(50).selectExpr("1L token", "id set_id", "44L n", "8 position", "true early", "id root")
+    assert _pairs_apart(quotes).count() == 0
+    assert _pairs_apart(quotes.withColumn("position", F.lit(3))).count() == 50 * 49 // 2
+
+
+def test_components_are_the_same_when_many_tasks_join_the_links(spark, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    links = [(i, i + 1) for i in range(100, 160)] + [(chance.randrange(1000, 1400), chance.randrange(1000, 1400)) for _ in range(150)]
+    spark.createDataFrame(links, "a long, b long").repartition(8).write.parquet(str(tmp_path / "links"))
+    table = spark.read.parquet(str(tmp_path / "links"))
+    root = {x: x for link in links for x in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert dict(map(tuple, components.components(table).collect())) == root
+    monkeypatch.setattr(components, "TASK_LINKS", 30)
+    assert dict(map(tuple, components.components(table).collect())) == root

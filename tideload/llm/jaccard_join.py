@@ -6,11 +6,13 @@ of each, in any order that all sets follow; here frequent shingles come last.
 
 Equal sets are collapsed before anything is joined, and sets with the same
 prefix and size form one group that is looked up once.  Candidates are
-collected in two passes.  The first compares each set with its likeliest
-neighbour, then with the likeliest one of another component, and so on while
-that joins components; families of copies become one at linear cost.  The
-second compares all that still lie in different components, so no link is lost
-and a family of thousands never yields all its pairs.
+collected in two passes.  The first compares each set with one other for each
+band of min-hashes that they share, so that families of copies become one at
+linear cost.  The second
+compares all that still lie in different components, so no link is lost and a
+family of thousands never yields all its pairs.  It takes only pairs with a
+common shingle that stands early enough in both sets for the rest to make them
+similar, which texts that merely quote the same long passage do not have.
 """
 
 from __future__ import annotations
@@ -31,9 +33,14 @@ SHINGLE = 5
 PERCENT = 75
 #: Shingles are counted in a table of this many slots; a slot's level orders its shingles.
 COUNT_SLOTS = 1 << 22
-#: A slot is reported by a task that saw it this often, and has one level more for each factor of 16.
+#: A slot is reported by a task that saw it this often and so many times more than its slots' mean, and has one level more for each factor of 16.
 FREQUENT = 4
 TOKEN_BITS = 46
+#: Bytes of text whose shingles are in memory at once.
+CHUNK_BYTES = 1 << 20
+#: A set has BANDS keys of BAND_HASHES min-hashes each.
+BANDS, BAND_HASHES = 8, 4
+MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (BANDS, BAND_HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +59,10 @@ def _levels(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_SLOTS, np.int64)
         for batch in batches:
-            for part in chunks(batch, "text"):
-                counts += np.bincount((_shingles(part)[0] & np.uint64(COUNT_SLOTS - 1)).view(np.int64), minlength=COUNT_SLOTS)
-        slots = np.flatnonzero(counts >= FREQUENT)
+            for part in chunks(batch, "text", CHUNK_BYTES):
+                np.add.at(counts, (_shingles(part)[0] & np.uint64(COUNT_SLOTS - 1)).view(np.int64), 1)
+        # The more text a task has, the more rare shingles meet in a slot by chance.
+        slots = np.flatnonzero(counts >= FREQUENT + FREQUENT * counts.mean())
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
     sums = save(docs.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= 16 * FREQUENT), "frequent")
@@ -71,20 +79,32 @@ def _sorted_sets(batch: pa.RecordBatch, levels: np.ndarray) -> tuple[np.ndarray,
     return keys & np.uint64((1 << TOKEN_BITS + 2) - 1), before
 
 
+def _bands(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The keys of each set of hashes, one set after another; an empty set has none."""
+    first = before[:-1][np.diff(before) > 0]
+    keys = np.zeros((len(first), BANDS), np.uint64)
+    for band in range(BANDS if len(first) else 0):
+        for multiplier in MULTIPLIERS[band]:
+            keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(hashes * multiplier, first))
+    return keys.ravel()
+
+
 def shingle_sets(docs: DataFrame, levels) -> DataFrame:
-    """(_key, n, set_id, prefix) per document; equal sets have equal ids, an empty set has id 0."""
+    """(_key, n, set_id, prefix, bands) per document; equal sets have equal ids, an empty set has id 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 tokens, before = _sorted_sets(part, levels.value)
                 n = np.diff(before)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)))
+                hashes = mix(tokens)
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)))
                 ids = np.where(n > 0, mix(sums[before[1:]] - sums[before[:-1]] + n.astype(np.uint64)), np.uint64(0))
                 size = np.where(n > 0, n - -(-n * PERCENT // 100) + 1, 0)
                 prefix = lists(tokens[positions(before[:-1], size)].view(np.int64), np.concatenate(([0], np.cumsum(size))))
-                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(n), pa.array(ids.view(np.int64)), prefix], ["_key", "n", "set_id", "prefix"])
+                bands = lists(_bands(hashes, before).view(np.int64), BANDS * np.concatenate(([0], np.cumsum(n > 0))))
+                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(n), pa.array(ids.view(np.int64)), prefix, bands], ["_key", "n", "set_id", "prefix", "bands"])
 
-    return docs.select("_key", "text").mapInArrow(run, "_key long, n long, set_id long, prefix array<long>")
+    return docs.select("_key", "text").mapInArrow(run, "_key long, n long, set_id long, prefix array<long>, bands array<long>")
 
 
 def _labels(tokens: np.ndarray, buckets: int) -> np.ndarray:
@@ -94,11 +114,11 @@ def _labels(tokens: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _without_lone_tokens(groups: DataFrame) -> DataFrame:
-    """(a, n, early, prefix) for ``groups`` (a, n, short, prefix), without most tokens that only one prefix has.
+    """(a, n, token, position) for ``groups`` (a, n, prefix), with lists of tokens and their places in the prefix.
 
-    Those can match nothing and are the bulk of all tokens, so they go before
-    the join.  Each batch sends four bytes per token to find them, and a token
-    at most twice.  ``early`` counts what is left of the first ``short`` tokens.
+    Most tokens that only one prefix has are left out.  Those can match nothing
+    and are the bulk of all tokens, so they go before the join.  Each batch
+    sends four bytes per token to find them, and a token at most twice.
     """
     buckets = 2 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -126,14 +146,13 @@ def _without_lone_tokens(groups: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = batch.column("prefix").flatten().to_numpy()
-            size = batch.column("prefix").value_lengths().to_numpy()
-            before = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-            kept = maybe_member(table.value, mix(_labels(tokens, buckets)))
-            left = np.concatenate(([0], np.cumsum(kept)))
-            early = left[before[:-1] + np.minimum(batch.column("short").to_numpy(), size)] - left[before[:-1]]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("n"), pa.array(early), lists(tokens[kept], left[before])], ["a", "n", "early", "prefix"])
+            before = np.concatenate(([0], np.cumsum(batch.column("prefix").value_lengths().to_numpy(), dtype=np.int64)))
+            kept = np.flatnonzero(maybe_member(table.value, mix(_labels(tokens, buckets))))
+            left = np.searchsorted(kept, before)
+            position = (kept - before[owner(left)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("n"), lists(tokens[kept], left), lists(position, left)], ["a", "n", "token", "position"])
 
-    return groups.select("a", "n", "short", "prefix").mapInArrow(keep, "a long, n long, early long, prefix array<long>")
+    return groups.select("a", "n", "prefix").mapInArrow(keep, "a long, n long, token array<long>, position array<int>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> DataFrame:
@@ -152,7 +171,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> Dat
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "a_text"):
+            for part in chunks(batch, "a_text", CHUNK_BYTES):
                 found = []
                 for side in ("a_text", "b_text"):
                     tokens, before = _sorted_sets(pa.RecordBatch.from_arrays([part.column(side)], ["text"]), levels.value)
@@ -167,13 +186,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> Dat
     return save(texts.groupBy("a", "b").agg(of("a"), of("b")).mapInArrow(similar, "a long, b long"), "links")
 
 
-def _neighbours_apart(members: DataFrame) -> DataFrame:
-    """For ``members`` (token, set_id, n, root): each set with the one of another component that most often stands before it in its tokens' lists."""
-    by_size = Window.partitionBy("token").orderBy("n", "set_id")
-    listed = members.withColumn("before", F.lag(F.struct("set_id", "n", "root")).over(by_size))
-    other = F.last(F.when(F.col("before.root") != F.col("root"), F.col("before")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
-    near = listed.withColumn("other", other).where(100 * F.col("other.n") >= PERCENT * F.col("n")).groupBy("set_id", F.col("other.set_id").alias("other")).agg(F.count("*").alias("n"))
-    return near.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("n", "other")).getField("other").alias("b"))
+def _may_be_similar(n: str, position: str, other_n: str, other_position: str) -> Column:
+    """Whether two sets are similar if they share all that follows a common shingle, which stands at these places."""
+    needed = F.ceil((F.col(n) + F.col(other_n)) * PERCENT / (100 + PERCENT))
+    return (F.col(position) + needed <= F.col(n)) & (F.col(other_position) + needed <= F.col(other_n))
+
+
+def _pairs_apart(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may be similar, of sets in different components.
+
+    ``members`` (token, set_id, n, position, early, root) has each shingle of
+    the sets' prefixes; a pair comes once for each that it shares early enough.
+    """
+    other = members.where("early").select("token", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "root", "position")))
+    pairs = members.join(other, "token").where((F.col("root") != F.col("other_root")) & (F.struct("other_n", "other_set_id") < F.struct("n", "set_id"))
+                                               & _may_be_similar("n", "position", "other_n", "other_position"))
+    return pairs.select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
 
 
 def _joining(links: DataFrame, placed: DataFrame) -> DataFrame:
@@ -200,50 +228,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     filled = documents.where("n > 0")
     sets = save(filled.groupBy("set_id").agg(F.min("_key").alias("_key"), F.any_value("n").alias("n"), F.any_value("group").alias("group")), "distinct-sets")
 
-    # Among two sets, the one of fewer shingles has the first shared one in a shorter prefix.
-    short = F.col("n") - F.ceil(F.col("n") * (2 * PERCENT) / (100 + PERCENT)) + 1
-    groups = filled.groupBy("group").agg(F.min("set_id").alias("a"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
-    groups = save(groups.withColumn("short", short), "groups")
-    postings = save(_without_lone_tokens(groups).select("a", "n", "early", F.posexplode("prefix").alias("position", "token"))
-                    .select("token", "a", "n", (F.col("position") < F.col("early")).alias("early"))
-                    .withColumn("sharing", F.count("*").over(Window.partitionBy("token"))).where("sharing > 1"), "postings")
-    by_size = Window.partitionBy("token").orderBy("n", F.xxhash64("a", "token"))
-    previous = F.last(F.when(F.col("early"), F.struct("a", "n")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    similar_size: Column = 100 * F.col("other.n") >= PERCENT * F.col("n")
-    chained = postings.withColumn("other", previous).where(similar_size).select("a", F.col("other.a").alias("b"))
-    same_group = sets.join(groups.select("group", "a"), "group").where("set_id != a").select("a", F.col("set_id").alias("b"))
-    in_order = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    # Of its neighbours a set is compared with the one it shares most shingles with; what that leaves apart comes below.
-    nearest = chained.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max(F.struct("n", "b")).getField("b").alias("b"))
-    first = save(nearest.union(same_group).select(*in_order).distinct(), "near-pairs")
+    alike = Window.partitionBy("band")
+    banded = filled.select("set_id", F.explode("bands").alias("band")).withColumn("other", F.min_by("set_id", F.xxhash64("set_id", "band")).over(alike))
+    first = save(banded.where("set_id != other").select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct(), "near-pairs")
     links = _verified(first, docs, sets, levels)
 
     roots = components(links)
     placed = save(sets.join(roots, sets.set_id == roots.node, "left").select("set_id", "group", F.coalesce("root", "set_id").alias("root")), "placed")
-    while True:
-        members = placed.join(groups.select("group", "a"), "group").select("a", "set_id", "root")
-        members = save(postings.join(members, "a").select("token", "set_id", "n", "root"), "members")
-        tried = save(_neighbours_apart(members).select(*in_order).distinct(), "pairs-apart")
-        found = _joining(_verified(tried, docs, sets, levels), placed)
-        placed = _merged(placed, found)
-        if 10 * found.count() <= tried.count():  # few are left that are alike; those come below
-            break
-    members = save(members.drop("root").join(placed.select("set_id", "root"), "set_id"), "members")
-    several = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    apart = members.join(several, "token")
-    other = apart.select("token", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
-    rest = apart.join(other, "token").where((F.col("root") != F.col("other_root")) & (100 * F.col("other_n") >= PERCENT * F.col("n"))
-                                            & (F.struct("other_n", "other") < F.struct("n", "set_id")))
-    # What two sets share is in both prefixes, and counted here, or it is no more than what follows a prefix.
-    after = F.ceil(F.greatest("n", "other_n") * PERCENT / 100) - 1
-    enough = F.ceil((F.col("n") + F.col("other_n")) * PERCENT / (100 + PERCENT))
-    counted = rest.groupBy("set_id", "other", "n", "other_n").agg(F.count("*").alias("shared")).where(F.col("shared") + after >= enough)
+    groups = save(filled.groupBy("group").agg(F.min("set_id").alias("a"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "groups")
+    # Among two sets, the one of fewer shingles has the first shared one in a shorter prefix.
+    early = _may_be_similar("n", "position", "n", "position")
+    postings = _without_lone_tokens(groups).select("a", "n", F.inline(F.arrays_zip("token", "position"))).withColumn("early", early)
+    members = placed.join(groups.select("group", "a"), "group").select("a", "set_id", "root")
+    roots_of = Window.partitionBy("token")
+    apart = postings.join(members, "a").withColumn("low", F.min("root").over(roots_of)).withColumn("high", F.max("root").over(roots_of))
+    apart = save(apart.where("low < high").drop("a", "low", "high"), "members-apart")
     # Sets of one group share the whole prefix, also the tokens that no other group has and that `postings` lacks.
     mixed = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
     inside = save(placed.join(mixed, "group"), "mixed-groups")
     twins = inside.join(inside.select("group", F.col("set_id").alias("other"), F.col("root").alias("other_root")), "group").where("root != other_root and set_id < other")
-    pairs = counted.select("set_id", "other").union(twins.select("set_id", "other")).select(F.col("set_id").alias("a"), F.col("other").alias("b"))
-    pairs = pairs.select(*in_order).distinct()
+    pairs = _pairs_apart(apart).union(twins.select("set_id", "other"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _verified(pairs.join(first, ["a", "b"], "left_anti"), docs, sets, levels)
     placed = _merged(placed, _joining(more, placed))
     return documents.join(placed.select("set_id", "root"), "set_id", "left").select("_key", F.col("n").alias("n_shingles"), "root")
