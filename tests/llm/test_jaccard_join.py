@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tideload.llm import components
-from tideload.llm.jaccard_join import _pairs_apart, document_components, keep_one_of_each
+from tideload.llm.jaccard_join import _least_difference, _pairs_apart, _parities, document_components, keep_one_of_each
 from tideload.tables import read_table
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -92,3 +93,14 @@ def test_components_are_the_same_when_many_tasks_join_the_links(spark, tmp_path,
     assert dict(map(tuple, components.components(table).collect())) == root
     monkeypatch.setattr(components, "TASK_LINKS", 30)
     assert dict(map(tuple, components.components(table).collect())) == root
+
+
+def test_bitmaps_never_tell_more_difference_than_there_is(spark):
+    chance = np.random.default_rng(1)
+    pool, sizes = chance.integers(0, 2**63, 3000, dtype=np.uint64), [0, 1, 31, 33, 60, 64, 65, 120, 900, 1100, 2100]
+    sets = [chance.permutation(pool[: n + n // 9])[:n] for n in sizes]
+    before = np.concatenate(([0], np.cumsum(sizes)))
+    bits = _parities(np.concatenate(sets), before).to_pylist()
+    pairs = [(bits[i], bits[j], len(set(sets[i]) ^ set(sets[j]))) for i in range(len(sets)) for j in range(len(sets)) if 4 * sizes[i] >= 3 * sizes[j] and 4 * sizes[j] >= 3 * sizes[i]]
+    rows = spark.createDataFrame(pairs, "a array<long>, b array<long>, differ long").withColumn("least", _least_difference("a", "b")).collect()
+    assert all(r["least"] is not None and r["least"] <= r["differ"] for r in rows) and any(r["least"] > 100 for r in rows)

@@ -13,6 +13,8 @@ compares all that still lie in different components, so no link is lost and a
 family of thousands never yields all its pairs.  It takes only pairs with a
 common shingle that stands early enough in both sets for the rest to make them
 similar, which texts that merely quote the same long passage do not have.
+Before texts are compared, bitmaps of their sets rule out most pairs that differ
+in too many shingles.
 """
 
 from __future__ import annotations
@@ -89,8 +91,31 @@ def _bands(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
     return keys.ravel()
 
 
+def _parities(hashes: np.ndarray, before: np.ndarray) -> pa.ListArray:
+    """A bitmap for each set of hashes; a bit tells whether an odd number of them fall on it.
+
+    Two sets differ in at least as many hashes as their bitmaps in bits.  A
+    bitmap has two to four bits for each hash, and its words are a power of two.
+    """
+    n = np.diff(before)
+    size = 1 << np.ceil(np.log2(np.maximum(n, 32) / 32)).astype(np.int64)
+    start = np.concatenate(([0], np.cumsum(size)))
+    words, text = np.zeros(start[-1], np.uint64), owner(before)
+    bit = hashes >> np.uint64(32)
+    np.bitwise_xor.at(words, start[text] + ((bit >> np.uint64(6)).view(np.int64) & (size[text] - 1)), np.uint64(1) << (bit & np.uint64(63)))
+    return lists(words.view(np.int64), start)
+
+
+def _least_difference(a: str, b: str) -> Column:
+    """Shingles at least that only one of two sets has, from their bitmaps; null if one has more than twice the words of the other."""
+    def halved(bits: str, other: str) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.when(F.size(bits) > F.size(other), F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+    return F.aggregate(F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
 def shingle_sets(docs: DataFrame, levels) -> DataFrame:
-    """(_key, n, set_id, prefix, bands) per document; equal sets have equal ids, an empty set has id 0."""
+    """(_key, n, set_id, prefix, bands, parity) per document; equal sets have equal ids, an empty set has id 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text", CHUNK_BYTES):
@@ -102,9 +127,9 @@ def shingle_sets(docs: DataFrame, levels) -> DataFrame:
                 size = np.where(n > 0, n - -(-n * PERCENT // 100) + 1, 0)
                 prefix = lists(tokens[positions(before[:-1], size)].view(np.int64), np.concatenate(([0], np.cumsum(size))))
                 bands = lists(_bands(hashes, before).view(np.int64), BANDS * np.concatenate(([0], np.cumsum(n > 0))))
-                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(n), pa.array(ids.view(np.int64)), prefix, bands], ["_key", "n", "set_id", "prefix", "bands"])
+                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(n), pa.array(ids.view(np.int64)), prefix, bands, _parities(hashes, before)], ["_key", "n", "set_id", "prefix", "bands", "parity"])
 
-    return docs.select("_key", "text").mapInArrow(run, "_key long, n long, set_id long, prefix array<long>, bands array<long>")
+    return docs.select("_key", "text").mapInArrow(run, "_key long, n long, set_id long, prefix array<long>, bands array<long>, parity array<long>")
 
 
 def _labels(tokens: np.ndarray, buckets: int) -> np.ndarray:
@@ -160,9 +185,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> Dat
 
     Texts travel to the pairs, as they take less room than their shingles.
     """
-    pairs = save(pairs, "candidates")
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
-    wanted = save(sides.join(sets.select("set_id", "_key"), "set_id"), "wanted")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("_key", "n", "parity"))), side)
+    # Sets of very different size are not similar, and their difference is null.
+    pairs = pairs.where(_least_difference("a_parity", "b_parity") <= F.col("a_n") + F.col("b_n") - 2 * _needed("a_n", "b_n"))
+    sides = F.inline(F.array(*(F.struct(F.col(side).alias("set_id"), F.col(f"{side}__key").alias("_key")) for side in ("a", "b"))))
+    wanted = save(pairs.select("a", "b", sides), "wanted")
     table = member_table(wanted.select("_key"))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +214,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels) -> Dat
     return save(texts.groupBy("a", "b").agg(of("a"), of("b")).mapInArrow(similar, "a long, b long"), "links")
 
 
+def _needed(n: str, other_n: str) -> Column:
+    """Shingles that two sets of these sizes share at least if they are similar."""
+    return F.ceil((F.col(n) + F.col(other_n)) * PERCENT / (100 + PERCENT))
+
+
 def _may_be_similar(n: str, position: str, other_n: str, other_position: str) -> Column:
     """Whether two sets are similar if they share all that follows a common shingle, which stands at these places."""
-    needed = F.ceil((F.col(n) + F.col(other_n)) * PERCENT / (100 + PERCENT))
+    needed = _needed(n, other_n)
     return (F.col(position) + needed <= F.col(n)) & (F.col(other_position) + needed <= F.col(other_n))
 
 
@@ -226,7 +259,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     levels = spark.sparkContext.broadcast(_levels(docs))  # 4 MB
     documents = save(shingle_sets(docs, levels).withColumn("group", F.xxhash64("prefix", "n")), "shingle-sets")
     filled = documents.where("n > 0")
-    sets = save(filled.groupBy("set_id").agg(F.min("_key").alias("_key"), F.any_value("n").alias("n"), F.any_value("group").alias("group")), "distinct-sets")
+    sets = save(filled.groupBy("set_id").agg(F.min("_key").alias("_key"), F.any_value("n").alias("n"), F.any_value("group").alias("group"), F.any_value("parity").alias("parity")), "distinct-sets")
 
     alike = Window.partitionBy("band")
     banded = filled.select("set_id", F.explode("bands").alias("band")).withColumn("other", F.min_by("set_id", F.xxhash64("set_id", "band")).over(alike))
