@@ -82,3 +82,10 @@ def test_very_long_text_of_benchmark_words(spark):
     found = contamination(docs, spark.createDataFrame(items, "item_id long, text string")).first()
     assert time.time() - start < 60
     assert (found["n_words"], found["n_hit"], found["items"], found["contaminated"]) == (200_000, 73, ["7", "8"], False)
+
+
+def test_a_task_runs_one_python_step_at_a_time(spark):
+    docs = with_key(spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(30)))], "doc_id long, text string"))  # made-up words
+    items = item_terms(docs.select(docs.doc_id.alias("item_id"), "text"))
+    plan = find_matches(build_index(docs, items), items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1

@@ -165,7 +165,8 @@ def find_matches(index: DataFrame, items: DataFrame, phrases_only: bool = False)
     if phrases_only:  # a phrase goes on to one side at least, unless the item is a single word
         beside = [F.get("around", F.lit(i)) == F.get("wanted", F.lit(i)) for i in (REACH - 1, REACH + 1)]
         lined_up = lined_up.where(beside[0] | beside[1] | (F.col("least") == 1))
-    matches = lined_up.mapInArrow(_compare, "_key long, item_id string, kind string, shift long, start long, end long")
+    # Written first: a task that runs two Python steps at once takes the memory of two workers, which the executor then keeps.
+    matches = save(lined_up.drop("term"), "lined-up").mapInArrow(_compare, "_key long, item_id string, kind string, shift long, start long, end long")
     if phrases_only:
         matches = matches.where("kind = 'phrase'")
     # Stretches that overlap along one line are parts of one match.
