@@ -90,21 +90,55 @@ def test_longest_token_first():
     assert bind_tokens("$$A", {"$$A": "$$B", "$$B": "no"}) == "$$B"
 
 
-@pytest.mark.parametrize("query", [jobs.restart_after_failure, jobs.late_row_catchup])
-def test_windows_write_only_rows_that_the_week_can_touch(spark, tmp_path, monkeypatch, query):
+CHANGES = [("touched", 1, 5, "2024-02-03 01:00:00"), ("added", 1, 6, "2024-02-03 13:00:00"), ("later", 1, 7, "2024-02-09 00:00:00")]
+
+
+def _order_lines(spark, folder, changes=CHANGES):
+    """Order-line changes, and a target with copies, a NULL key part and lines that the week leaves alone."""
     def line(order_no, line_no, qty):
         return (f"'{order_no}' order_no, CAST({line_no} AS INT) line_no, 'c' cust_no, 's' store_cd, 'i' item_cd, {qty} qty, "
                 "CAST(1 AS DECIMAL(18,2)) unit_price, 'DONE' order_status, 'm' memo, TIMESTAMP_NTZ '2024-01-05 00:00:00' order_tm")
-    changes = [("touched", 1, 5, "2024-02-03 01:00:00"), ("added", 1, 6, "2024-02-03 13:00:00"), ("later", 1, 7, "2024-02-09 00:00:00")]
     spark.sql(" UNION ALL ".join(
-        f"SELECT CAST({seq} AS BIGINT) change_seq, {line(o, n, q)}, 'N' deleted_yn, TIMESTAMP_NTZ '{at}' changed_tm, TIMESTAMP_NTZ '{at}' commit_tm"
-        for seq, (o, n, q, at) in enumerate(changes))).write.parquet(f"{tmp_path}/data/src_order_lines.parquet")
+        f"SELECT CAST({seq} AS BIGINT) change_seq, {line(o, n, q)}, 'N' deleted_yn, CAST(nullif('{at}', '') AS TIMESTAMP_NTZ) changed_tm, CAST(nullif('{at}', '') AS TIMESTAMP_NTZ) commit_tm"
+        for seq, (o, n, q, at) in enumerate(changes))).write.parquet(f"{folder}/src_order_lines.parquet")
     spark.sql(" UNION ALL ".join(
         f"SELECT {line(o, n, 1)}, 'old' etl_note, TIMESTAMP_NTZ '2024-01-06 00:00:00' dw_load_tm"
-        for o, n in (("touched", 1), ("touched", 1), ("touched", "NULL"), ("later", 1), ("idle", 1)))).write.parquet(f"{tmp_path}/data/dw_order_lines.parquet")
+        for o, n in (("touched", 1), ("touched", 1), ("touched", "NULL"), ("later", 1), ("idle", 1)))).write.parquet(f"{folder}/dw_order_lines.parquet")
+
+
+@pytest.mark.parametrize("query", [jobs.restart_after_failure, jobs.late_row_catchup])
+def test_windows_write_only_rows_that_the_week_can_touch(spark, tmp_path, monkeypatch, query):
+    _order_lines(spark, f"{tmp_path}/data")
     monkeypatch.setattr(jobs, "run_dir", lambda session, name: f"{tmp_path}/work")
     got = sorted((r.order_no, r.line_no or 0, r.qty, r.etl_note) for r in query(spark, f"{tmp_path}/data").collect())
     assert got == [("added", 1, 6, "new"), ("idle", 1, 1, "old"), ("later", 1, 1, "old"), ("touched", 0, 1, "old"),
                    ("touched", 1, 5, "old"), ("touched", 1, 5, "old")]
     written = spark.read.option("recursiveFileLookup", "true").parquet(*map(str, tmp_path.glob("work/*/target")))
     assert {r.order_no for r in written.select("order_no").distinct().collect()} == {"touched", "added"}
+
+
+def test_each_window_reads_only_its_own_part_of_the_week(spark, tmp_path, monkeypatch):
+    _order_lines(spark, f"{tmp_path}/data")
+    monkeypatch.setattr(jobs, "run_dir", lambda session, name: f"{tmp_path}/work")
+    reads = []
+
+    def read_windows(session, job_for, target, work, first, last):
+        for start in (jobs.WEEK_START + n * jobs.SIX_HOURS for n in range(28)):
+            rows = sql_extract(session, job_for(start).source_sql, jobs._window_params(start, start + jobs.SIX_HOURS))
+            found = [r.order_no for r in rows.collect()]
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+            reads.append((found, scan.metrics().apply("numOutputRows").value()))
+        return target, []
+    monkeypatch.setattr(jobs, "_run_windows", read_windows)
+    jobs.incremental_window_run(spark, f"{tmp_path}/data")
+    assert [r for r in reads if r != ([], 0)] == [(["touched"], 1), (["added"], 1)]
+
+
+@pytest.mark.parametrize("query", [jobs.incremental_window_run, jobs.late_row_catchup])
+def test_windows_take_repeated_changes_once_and_leave_out_those_without_a_time(spark, tmp_path, monkeypatch, query):
+    changes = [("twice", 1, 5, "2024-02-01 01:00:00"), ("twice", 1, 5, "2024-02-01 01:00:00"), ("touched", "NULL", 6, "2024-02-01 07:00:00"), ("idle", 1, 7, "")]
+    _order_lines(spark, f"{tmp_path}/data", changes)
+    monkeypatch.setattr(jobs, "WEEK_END", jobs.WEEK_START + 2 * jobs.SIX_HOURS)
+    got = sorted((r.order_no, r.line_no or 0, r.qty, r.etl_note) for r in query(spark, f"{tmp_path}/data").collect())
+    assert got == [("idle", 1, 1, "old"), ("later", 1, 1, "old"), ("touched", 0, 1, "old"), ("touched", 0, 6, "new"),
+                   ("touched", 1, 1, "old"), ("touched", 1, 1, "old"), ("twice", 1, 5, "new")]

incremental_window_run, restart_after_failure: let each window read only its own part of the week

Symptom: Each of the 28 windows read the whole week's feed to find its own rows, and the feed was read twice to land the week.
Evidence: changed_tm is a TIMESTAMP_NTZ column, by which the Parquet scan skipped nothing: on ten times sf0.1 the windows read 4.9 million rows of a week that holds 174864. The range partitioning that landed the week sampled the feed in a pass of its own.
Fix: The week is landed in one folder per window, with partition sizes balanced by Spark, and the windows' extract names its folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1032 -> 896 s, shuffle 1.53 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 2.35 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 221 -> 221 MB; at 6 GB of input CPU 2820 -> 2778 s, shuffle 9.71 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 32.45 -> 14.11 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 1 GB of input CPU 904 -> 868 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 2.32 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 221 -> 221 MB.

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from ..operators.loads import LoadPlan
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table read back."""
-    df.write.mode(mode).parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
+    """Write ``df`` to ``path``, in folders by ``partition_by`` if given, and return the written table read back."""
+    df.write.mode(mode).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage_batch(batch: DataFrame, path: str) -> DataFrame:
+def stage_batch(batch: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Land a target-shaped batch in a staging folder before the target is touched."""
-    return write_parquet(batch, path)
+    return write_parquet(batch, path, partition_by=partition_by)
 
 
 def stage_counted(batch: DataFrame, path: str) -> tuple[DataFrame, int]:
